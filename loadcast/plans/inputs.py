@@ -121,3 +121,78 @@ def daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily consumption per group with the group attributes."""
     return stored(spark, "daily_panel", source_dir, ["meter_readings", "customer_groups"],
                   lambda: enrich.daily_totals(consumption_panel(spark, source_dir), group_dimension(spark, source_dir)))
+
+
+# Reference SQL (DuckDB) restating the shared inputs, composed into each
+# query's own reference SQL as common table expressions.
+PARSE_SQL = (
+    "CASE WHEN regexp_full_match(replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ',', '.'), "
+    "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DOUBLE) END"
+)
+
+PANEL_CTE = f"""
+latest AS (
+  SELECT group_id, feed_id, timezone('UTC', measured_at) AS measured_at,
+         timezone('UTC', loaded_at) AS loaded_at, {PARSE_SQL.format(x='consumption')} AS value
+  FROM meter_readings
+  QUALIFY row_number() OVER (PARTITION BY feed_id, measured_at ORDER BY loaded_at DESC) = 1
+),
+panel AS (
+  SELECT group_id, measured_at, sum(value) AS consumption, CAST(count(*) AS INTEGER) AS n_feeds,
+         max(loaded_at) AS last_loaded_at
+  FROM latest GROUP BY group_id, measured_at
+)"""
+
+DIMENSION_CTE = """
+dim_ids AS (
+  SELECT regexp_replace(group_id, '^\\s+|\\s+$', '', 'g') AS gid, group_label FROM customer_groups
+),
+dim_one AS (
+  SELECT CAST(regexp_replace(gid, '[.]0*$', '') AS BIGINT) AS group_id, min(group_label) AS group_label
+  FROM dim_ids WHERE regexp_full_match(gid, '[+-]?[0-9]+([.]0*)?') GROUP BY 1
+),
+dim_parts AS (
+  SELECT group_id, string_split(group_label, '|') AS p FROM dim_one
+),
+dim AS (
+  SELECT group_id,
+         nullif(regexp_replace(p[1], '^\\s+|\\s+$', '', 'g'), '') AS region,
+         nullif(regexp_replace(p[2], '^\\s+|\\s+$', '', 'g'), '') AS province,
+         nullif(regexp_replace(p[3], '^\\s+|\\s+$', '', 'g'), '') AS city,
+         nullif(regexp_replace(p[4], '^\\s+|\\s+$', '', 'g'), '') AS customer_type,
+         nullif(regexp_replace(p[5], '^\\s+|\\s+$', '', 'g'), '') AS pricing_type,
+         nullif(regexp_replace(p[6], '^\\s+|\\s+$', '', 'g'), '') AS pricing_level,
+         replace(nullif(regexp_replace(p[3], '^\\s+|\\s+$', '', 'g'), ''), '_Others', '') AS city_key
+  FROM dim_parts
+)"""
+
+SPOT_CTE = f"""
+spot AS (
+  SELECT timezone('UTC', measured_at) AS measured_at, avg({PARSE_SQL.format(x='eur_per_mwh')}) AS eur_per_mwh
+  FROM spot_prices GROUP BY 1
+)"""
+
+WEATHER_CTE = """
+weather AS (
+  SELECT DISTINCT location, timezone('UTC', time) AS time, temp, dwpt, rhum, prcp, snow, wdir, wspd, wpgt, pres, coco
+  FROM weather_obs
+)"""
+
+ENRICHED_CTE = PANEL_CTE + "," + DIMENSION_CTE + "," + WEATHER_CTE + """,
+enriched AS (
+  SELECT p.group_id, p.measured_at, p.consumption, d.city_key,
+         w.temp, w.dwpt, w.rhum, w.prcp, w.snow, w.wdir, w.wspd, w.wpgt, w.pres, w.coco
+  FROM panel p LEFT JOIN dim d ON p.group_id = d.group_id
+  LEFT JOIN weather w ON w.location = d.city_key AND w.time = date_trunc('hour', p.measured_at)
+)"""
+
+DAILY_CTE = PANEL_CTE + "," + DIMENSION_CTE + """,
+daily AS (
+  SELECT x.group_id, x.date, d.region, d.province, d.city, d.customer_type, d.pricing_type, d.pricing_level,
+         x.daily_consumption, x.hours
+  FROM (SELECT group_id, CAST(measured_at AS DATE) AS date, coalesce(sum(consumption), 0.0) AS daily_consumption,
+               CAST(count(*) AS INTEGER) AS hours
+        FROM panel GROUP BY 1, 2) x
+  LEFT JOIN dim d ON x.group_id = d.group_id
+)"""

@@ -121,3 +121,127 @@ def fill_forward_backward(spark: SparkSession, source_dir: str) -> DataFrame:
 def intraday_price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Within-day spread of spot prices and its 7-day trailing mean."""
     return prices.intraday_volatility(inputs.spot(spark, source_dir))
+
+
+# Reference SQL (DuckDB) of the panel queries.
+ATTACH_DIMENSION_SQL = "WITH " + inputs.PANEL_CTE + "," + inputs.DIMENSION_CTE + """
+SELECT p.group_id, p.measured_at, p.consumption, d.region, d.province, d.city, d.customer_type,
+       d.pricing_type, d.pricing_level
+FROM panel p LEFT JOIN dim d ON p.group_id = d.group_id
+"""
+
+ATTACH_SPOT_PRICE_SQL = "WITH " + inputs.PANEL_CTE + "," + inputs.SPOT_CTE + """
+SELECT p.group_id, p.measured_at, p.consumption, s.eur_per_mwh
+FROM panel p LEFT JOIN spot s ON p.measured_at = s.measured_at
+"""
+
+ENRICHED_PANEL_SQL = "WITH " + inputs.ENRICHED_CTE + "\nSELECT * FROM enriched"
+
+DAILY_TOTALS_SQL = "WITH " + inputs.DAILY_CTE + "\nSELECT * FROM daily"
+
+DAILY_SUMMARY_SQL = "WITH " + inputs.ENRICHED_CTE + "," + inputs.SPOT_CTE + """,
+first_price AS (
+  SELECT CAST(measured_at AS DATE) AS date, arg_min(eur_per_mwh, measured_at) AS price_finland_daily
+  FROM spot WHERE eur_per_mwh IS NOT NULL GROUP BY 1
+)
+SELECT e.date, e.consumption_daily, f.price_finland_daily, e.temperature_mean_daily, e.temperature_min_daily,
+       e.temperature_max_daily, e.precipitation_total_daily, e.wind_speed_mean_daily, e.wind_speed_max_daily
+FROM (
+  SELECT CAST(measured_at AS DATE) AS date, coalesce(sum(consumption), 0.0) AS consumption_daily,
+         avg(temp) AS temperature_mean_daily, min(temp) AS temperature_min_daily, max(temp) AS temperature_max_daily,
+         coalesce(sum(prcp), 0.0) AS precipitation_total_daily, avg(wspd) AS wind_speed_mean_daily,
+         max(wspd) AS wind_speed_max_daily
+  FROM enriched GROUP BY 1
+) e LEFT JOIN first_price f ON e.date = f.date
+"""
+
+EXPAND_TO_HOURS_SQL = "WITH " + inputs.DAILY_CTE + """
+SELECT d.group_id, d.date, CAST(h.hour AS INTEGER) AS hour, d.date + h.hour * INTERVAL 1 HOUR AS measured_at,
+       d.daily_consumption, p.consumption AS hourly_consumption
+FROM daily d CROSS JOIN (SELECT unnest(range(24)) AS hour) h
+LEFT JOIN panel p ON p.group_id = d.group_id AND p.measured_at = d.date + h.hour * INTERVAL 1 HOUR
+"""
+
+MONTHLY_DATASET_SQL = "WITH " + inputs.ENRICHED_CTE + """
+SELECT group_id, CAST(date_trunc('month', measured_at) AS DATE) AS month,
+       coalesce(sum(consumption), 0.0) AS monthly_consumption, avg(temp) AS temperature_mean, count(*) AS hours
+FROM enriched GROUP BY 1, 2
+"""
+
+REGION_HOURLY_LOAD_SQL = "WITH " + inputs.PANEL_CTE + "," + inputs.DIMENSION_CTE + """
+SELECT d.region, d.customer_type, p.measured_at, sum(p.consumption) AS total_consumption,
+       count(DISTINCT p.group_id) AS n_groups
+FROM panel p LEFT JOIN dim d ON p.group_id = d.group_id
+GROUP BY 1, 2, 3
+"""
+
+SERIES_PROFILE_SQL = "WITH " + inputs.ENRICHED_CTE + """
+SELECT group_id, avg(temp) AS temp, avg(rhum) AS rhum, avg(prcp) AS prcp, avg(wspd) AS wspd, avg(pres) AS pres
+FROM enriched GROUP BY 1
+"""
+
+LARGEST_SERIES_SQL = "WITH " + inputs.PANEL_CTE + """
+SELECT group_id, count(*) AS rows FROM panel GROUP BY 1 ORDER BY rows DESC, group_id LIMIT 1
+"""
+
+DESCRIBE_COLUMNS_SQL = "WITH " + inputs.WEATHER_CTE + """,
+long AS (UNPIVOT weather ON temp, dwpt, rhum, prcp, snow, wdir, wspd, wpgt, pres, coco INTO NAME column_name VALUE v),
+names AS (SELECT unnest(['temp', 'dwpt', 'rhum', 'prcp', 'snow', 'wdir', 'wspd', 'wpgt', 'pres', 'coco']) AS column_name)
+SELECT n.column_name, coalesce(s.count, 0) AS count, s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max
+FROM names n LEFT JOIN (
+  SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+         quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+  FROM long GROUP BY 1
+) s ON n.column_name = s.column_name
+"""
+
+TEMPERATURE_BY_SEASON_SQL = "WITH " + inputs.WEATHER_CTE + """,
+v AS (SELECT CAST(floor((month(time) % 12) / 3) AS INTEGER) AS season, temp FROM weather WHERE temp IS NOT NULL),
+q AS (SELECT season, quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.5) AS median,
+             quantile_cont(temp, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT q.season, q.q1, q.median, q.q3,
+       min(CASE WHEN v.temp >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.temp END) AS whisker_low,
+       max(CASE WHEN v.temp <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.temp END) AS whisker_high,
+       count(*) FILTER (WHERE v.temp < q.q1 - 1.5 * (q.q3 - q.q1) OR v.temp > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM v JOIN q USING (season) GROUP BY 1, 2, 3, 4
+"""
+
+GROUP_ATTRIBUTE_CARDINALITIES_SQL = "WITH " + inputs.DIMENSION_CTE + """
+SELECT 'region' AS attribute, count(DISTINCT region) AS distinct_count FROM dim
+UNION ALL SELECT 'province', count(DISTINCT province) FROM dim
+UNION ALL SELECT 'city', count(DISTINCT city) FROM dim
+UNION ALL SELECT 'customer_type', count(DISTINCT customer_type) FROM dim
+UNION ALL SELECT 'pricing_type', count(DISTINCT pricing_type) FROM dim
+UNION ALL SELECT 'pricing_level', count(DISTINCT pricing_level) FROM dim
+UNION ALL SELECT 'city_key', count(DISTINCT city_key) FROM dim
+"""
+
+LATEST_HOURS_PREVIEW_SQL = "WITH " + inputs.PANEL_CTE + """
+SELECT group_id, measured_at, consumption FROM panel ORDER BY measured_at DESC, group_id LIMIT 10
+"""
+
+RESAMPLE_DAILY_PRICE_SQL = "WITH " + inputs.SPOT_CTE + """,
+days AS (SELECT CAST(unnest(generate_series(min(measured_at)::DATE, max(measured_at)::DATE, INTERVAL 1 DAY)) AS DATE)
+         AS date FROM spot)
+SELECT d.date, avg(s.eur_per_mwh) AS price_mean, CAST(count(s.eur_per_mwh) AS INTEGER) AS n_hours
+FROM days d LEFT JOIN spot s ON CAST(s.measured_at AS DATE) = d.date GROUP BY 1
+"""
+
+FILL_FORWARD_BACKWARD_SQL = "WITH " + inputs.SPOT_CTE + """,
+hrs AS (SELECT unnest(generate_series(min(measured_at), max(measured_at), INTERVAL 1 HOUR)) AS measured_at FROM spot),
+j AS (SELECT h.measured_at, s.eur_per_mwh FROM hrs h LEFT JOIN spot s USING (measured_at))
+SELECT measured_at,
+       coalesce(eur_per_mwh,
+                last_value(eur_per_mwh IGNORE NULLS) OVER (ORDER BY measured_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(eur_per_mwh IGNORE NULLS) OVER (ORDER BY measured_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+         AS price,
+       eur_per_mwh IS NULL AS filled
+FROM j
+"""
+
+INTRADAY_PRICE_VOLATILITY_SQL = "WITH " + inputs.SPOT_CTE + """,
+d AS (SELECT CAST(measured_at AS DATE) AS date, stddev_samp(eur_per_mwh) AS volatility FROM spot GROUP BY 1)
+SELECT date, volatility,
+       avg(volatility) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volatility_7d
+FROM d
+"""
