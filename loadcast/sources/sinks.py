@@ -28,6 +28,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def output_path(spark: SparkSession, job: str, *inputs: object) -> str:
     """Stable folder for ``job``'s output given the inputs it was built from."""
     digest = hashlib.sha1("|".join(str(i) for i in inputs).encode()).hexdigest()[:16]
