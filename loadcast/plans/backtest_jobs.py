@@ -62,3 +62,56 @@ def expanding_folds(spark: SparkSession, source_dir: str, k: int = 5, min_train:
 def gapped_folds(spark: SparkSession, source_dir: str, k: int = 5, test_days: int = 14, gap_days: int = 1) -> DataFrame:
     """Overlapping folds with a gap over the distinct hours of the panel."""
     return backtest.gapped_folds(spark, inputs.consumption_panel(spark, source_dir), "measured_at", k, test_days, gap_days)
+
+
+# Reference SQL (DuckDB) of the backtest queries.
+ELIGIBLE_SERIES_SQL = "WITH " + inputs.DAILY_CTE + """
+SELECT h.group_id, h.hourly_rows, coalesce(d.daily_rows, 0) AS daily_rows, h.hourly_rows >= 100 AS hourly_eligible,
+       coalesce(d.daily_rows, 0) >= 60 AS daily_eligible
+FROM (SELECT group_id, count(consumption) AS hourly_rows FROM panel GROUP BY 1) h
+LEFT JOIN (SELECT group_id, count(*) AS daily_rows FROM daily GROUP BY 1) d USING (group_id)
+"""
+
+HOLDOUT_SPLIT_SQL = "WITH " + inputs.PANEL_CTE + """,
+r AS (SELECT group_id, measured_at, row_number() OVER (PARTITION BY group_id ORDER BY measured_at) AS rn,
+             count(*) OVER (PARTITION BY group_id) AS n
+      FROM panel WHERE consumption IS NOT NULL)
+SELECT group_id, measured_at, CAST(rn AS INTEGER) AS row_number,
+       CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'valid' END AS split
+FROM r
+"""
+
+PROFILE_FORECAST_48H_SQL = "WITH " + inputs.DAILY_CTE + """,
+start AS (SELECT date_trunc('hour', max(measured_at)) + INTERVAL 1 HOUR AS s FROM panel),
+grid AS (
+  SELECT g.group_id, s.s + i * INTERVAL 1 HOUR AS measured_at
+  FROM (SELECT DISTINCT group_id FROM panel) g CROSS JOIN start s CROSS JOIN range(48) t(i)
+),
+cell AS (SELECT group_id, hour(measured_at) AS hour, avg(consumption) AS m FROM panel GROUP BY 1, 2),
+overall AS (SELECT group_id, avg(consumption) AS m FROM panel GROUP BY 1),
+elig AS (SELECT group_id, count(consumption) >= 100 AS ok FROM panel GROUP BY 1)
+SELECT g.group_id, g.measured_at,
+       CASE WHEN e.ok THEN coalesce(c.m, o.m) ELSE 0.0 END AS forecast, coalesce(e.ok, false) AS has_model
+FROM grid g LEFT JOIN cell c ON c.group_id = g.group_id AND c.hour = hour(g.measured_at)
+LEFT JOIN overall o ON o.group_id = g.group_id LEFT JOIN elig e ON e.group_id = g.group_id
+"""
+
+PROFILE_BACKTEST_METRICS_SQL = "WITH " + inputs.PANEL_CTE + """,
+r AS (SELECT group_id, measured_at, consumption AS y, hour(measured_at) AS h, isodow(measured_at) - 1 AS d,
+             row_number() OVER (PARTITION BY group_id ORDER BY measured_at) AS rn,
+             count(*) OVER (PARTITION BY group_id) AS n
+      FROM panel WHERE consumption IS NOT NULL),
+tr AS (SELECT * FROM r WHERE rn <= floor(0.8 * n)),
+va AS (SELECT * FROM r WHERE rn > floor(0.8 * n)),
+cell AS (SELECT group_id, h, d, avg(y) AS m FROM tr GROUP BY 1, 2, 3),
+allm AS (SELECT group_id, avg(y) AS m FROM tr GROUP BY 1),
+p AS (SELECT va.group_id, va.y, coalesce(c.m, a.m) AS p FROM va
+      LEFT JOIN cell c ON c.group_id = va.group_id AND c.h = va.h AND c.d = va.d
+      LEFT JOIN allm a ON a.group_id = va.group_id),
+pm AS (SELECT *, avg(y) OVER (PARTITION BY group_id) AS ym FROM p)
+SELECT group_id, count(*) AS n_valid, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+       100 * avg(abs(y - p) / greatest(abs(y), 2.220446049250313e-16)) AS mape,
+       CASE WHEN min(y) = max(y) THEN CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / sum((y - ym) * (y - ym)) END AS r2
+FROM pm GROUP BY group_id
+"""

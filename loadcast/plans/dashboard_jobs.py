@@ -89,3 +89,78 @@ def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     fc = backtest_jobs.profile_forecast_48h(spark, source_dir)
     fp = inputs.fingerprint(spark, source_dir, "meter_readings")
     return export_lines(spark, fc, "export_forecast", fp, "forecast_48h.csv")
+
+
+# Reference SQL (DuckDB) of the dashboard queries.
+PUBLISHED_CTE = """
+published AS (
+  SELECT CASE file_name WHEN 'forecast_48h.csv' THEN 'hourly' WHEN 'forecast_12m.csv' THEN 'monthly' END AS grain,
+         CAST(regexp_replace(regexp_replace(group_ref, '^\\s+|\\s+$', '', 'g'), '[.]0*$', '') AS BIGINT) AS group_id,
+         CAST(strptime(measured_at, '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AS measured_at,
+         CAST(row_no AS INTEGER) AS row_no,
+         CAST(replace(coalesce(nullif(regexp_replace(cell, '^\\s+|\\s+$', '', 'g'), ''), '0'), ',', '.') AS DOUBLE)
+           AS value
+  FROM forecast_cells
+  WHERE file_name IN ('forecast_48h.csv', 'forecast_12m.csv')
+    AND regexp_full_match(regexp_replace(group_ref, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+([.]0*)?')
+    AND regexp_full_match(measured_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+    AND try_strptime(measured_at, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL
+    AND regexp_full_match(replace(coalesce(nullif(regexp_replace(cell, '^\\s+|\\s+$', '', 'g'), ''), '0'), ',', '.'),
+                          '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+)"""
+
+READ_PUBLISHED_FORECAST_SQL = "WITH " + PUBLISHED_CTE + "\nSELECT * FROM published"
+
+FORECAST_SERIES_SQL = "WITH " + PUBLISHED_CTE + """
+SELECT group_id, grain, measured_at,
+       CASE WHEN grain = 'hourly' THEN CAST((row_no - 1) // 24 + 1 AS INTEGER) END AS day,
+       CASE WHEN grain = 'hourly' THEN CAST((row_no - 1) % 24 AS INTEGER) END AS hour,
+       CASE WHEN grain = 'hourly' THEN lpad(CAST((row_no - 1) % 24 AS VARCHAR), 2, '0') || ':00'
+            ELSE strftime(measured_at, '%b %Y') END AS label,
+       floor(value * 100 + 0.5) / 100 AS value
+FROM published
+"""
+
+HEADLINE_FORECAST_SQL = "WITH " + inputs.DIMENSION_CTE + "," + PUBLISHED_CTE + """,
+first AS (SELECT group_id, arg_min(value, measured_at) AS v FROM published WHERE grain = 'hourly' GROUP BY 1)
+SELECT d.group_id, 'hourly' AS grain,
+       coalesce(f.v, CASE d.pricing_level WHEN 'Low' THEN 500.0 WHEN 'Medium' THEN 750.0 WHEN 'High' THEN 1200.0
+                                          ELSE 700.0 END) AS value,
+       f.v IS NULL AS is_estimate
+FROM dim d LEFT JOIN first f USING (group_id)
+"""
+
+FILTER_GROUPS_SQL = "WITH " + inputs.DIMENSION_CTE + "\nSELECT group_id, true AS matches FROM dim"
+
+RESOLVE_GROUP_SQL = "WITH " + inputs.DIMENSION_CTE + """
+SELECT city, min(group_id) AS group_id, true AS matched FROM dim WHERE city IS NOT NULL GROUP BY city
+"""
+
+NORMALIZE_MARKERS_SQL = """
+SELECT id, name, city, group_id,
+       coalesce(nullif(lng, 0), nullif(longitude, 0), nullif(lon, 0), 25.0) AS lng,
+       coalesce(nullif(lat, 0), nullif(latitude, 0), 62.5) AS lat,
+       predicted_consumption, trend
+FROM map_markers
+"""
+
+MARKER_POSITIONS_SQL = "WITH " + inputs.DIMENSION_CTE + """,
+places AS (SELECT name, lat, lon FROM locations WHERE kind = 'map'),
+preg AS (SELECT province, min(region) AS r FROM dim WHERE region IS NOT NULL AND province IS NOT NULL GROUP BY 1)
+SELECT d.group_id, coalesce(c.lat, p.lat, 62.5) AS lat, coalesce(c.lon, p.lon, 25.0) AS lon,
+       CASE WHEN c.lat IS NOT NULL THEN 'city' WHEN p.lat IS NOT NULL THEN 'province' ELSE 'default' END AS source,
+       coalesce(d.region, preg.r, 'Unknown') AS region
+FROM dim d LEFT JOIN places c ON c.name = d.city LEFT JOIN places p ON p.name = d.province
+LEFT JOIN preg ON preg.province = d.province
+"""
+
+LOCATION_HIERARCHY_SQL = "WITH " + inputs.DIMENSION_CTE + """
+SELECT 'region' AS level, region AS name, list_sort(list_distinct(list(province))) AS children, count(*) AS n_groups
+FROM dim WHERE region IS NOT NULL GROUP BY region
+UNION ALL
+SELECT 'province', province, list_sort(list_distinct(list(city))), count(*) FROM dim WHERE province IS NOT NULL
+GROUP BY province
+UNION ALL
+SELECT 'city', city, list_transform(list_sort(list(group_id)), lambda x: CAST(x AS VARCHAR)), count(*) FROM dim
+WHERE city IS NOT NULL GROUP BY city
+"""

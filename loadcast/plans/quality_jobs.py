@@ -130,3 +130,49 @@ def sample_rows(spark: SparkSession, source_dir: str, ratio: float = 0.1, cap: i
     """A reproducible uniform sample of the enriched panel."""
     e = inputs.enriched_panel(spark, source_dir).select("group_id", "measured_at", "consumption", "temp")
     return selection.sample_rows(e, ["group_id", "measured_at"], ratio, cap, seed, "measured_at", skip_before)
+
+
+# Reference SQL (DuckDB) of the quality and selection queries.
+FIND_GAPS_SQL = "WITH " + inputs.PANEL_CTE + """,
+l AS (SELECT group_id, lag(measured_at) OVER (PARTITION BY group_id ORDER BY measured_at) AS last_present,
+             measured_at AS next_present FROM panel)
+SELECT group_id, last_present, next_present,
+       CAST(epoch(next_present) - epoch(last_present) AS BIGINT) // 3600 - 1 AS missing_hours
+FROM l WHERE last_present IS NOT NULL AND epoch(next_present) - epoch(last_present) > 3600
+"""
+
+DROP_SPARSE_COLUMNS_SQL = """
+WITH cells AS (SELECT country, price_date, count(price_eur_mwh) > 0 AS present FROM zone_prices GROUP BY 1, 2),
+n AS (SELECT count(DISTINCT price_date) AS n FROM zone_prices)
+SELECT country, 100.0 * (n.n - count(*) FILTER (WHERE present)) / n.n AS null_percent,
+       100.0 * (n.n - count(*) FILTER (WHERE present)) / n.n < 50 AS kept
+FROM cells CROSS JOIN n GROUP BY country, n.n
+"""
+
+IMPUTE_GLOBAL_MEDIAN_SQL = "WITH " + inputs.WEATHER_CTE + """,
+m AS (SELECT median(temp) AS temp, median(dwpt) AS dwpt, median(rhum) AS rhum, median(prcp) AS prcp,
+             median(snow) AS snow, median(wdir) AS wdir, median(wspd) AS wspd, median(wpgt) AS wpgt,
+             median(pres) AS pres, median(coco) AS coco FROM weather)
+SELECT w.location, w.time, coalesce(w.temp, m.temp) AS temp, coalesce(w.dwpt, m.dwpt) AS dwpt,
+       coalesce(w.rhum, m.rhum) AS rhum, coalesce(w.prcp, m.prcp) AS prcp, coalesce(w.snow, m.snow) AS snow,
+       coalesce(w.wdir, m.wdir) AS wdir, coalesce(w.wspd, m.wspd) AS wspd, coalesce(w.wpgt, m.wpgt) AS wpgt,
+       coalesce(w.pres, m.pres) AS pres, coalesce(w.coco, m.coco) AS coco
+FROM weather w CROSS JOIN m
+"""
+
+VARIANCE_FILTER_SQL = "WITH " + inputs.ENRICHED_CTE + """,
+v AS (UNPIVOT (SELECT temp, dwpt, rhum, prcp, snow, wdir, wspd, wpgt, pres, coco FROM enriched)
+      ON temp, dwpt, rhum, prcp, snow, wdir, wspd, wpgt, pres, coco INTO NAME column_name VALUE x),
+names AS (SELECT unnest(['temp', 'dwpt', 'rhum', 'prcp', 'snow', 'wdir', 'wspd', 'wpgt', 'pres', 'coco']) AS column_name)
+SELECT n.column_name, s.var_pop, coalesce(s.var_pop > 0.01, false) AS kept
+FROM names n LEFT JOIN (SELECT column_name, var_pop(x) AS var_pop FROM v GROUP BY 1) s USING (column_name)
+"""
+
+QUANTILE_BINS_SQL = "WITH " + inputs.PANEL_CTE + """,
+q AS (SELECT list_distinct(quantile_cont(consumption, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))
+             AS e FROM panel),
+inner_edges AS (SELECT list_slice(list_sort(e), 2, len(e) - 1) AS e FROM q)
+SELECT p.group_id, p.measured_at, p.consumption,
+       CASE WHEN p.consumption IS NOT NULL THEN CAST(len(list_filter(i.e, lambda x: x < p.consumption)) AS INTEGER) END AS bin
+FROM panel p CROSS JOIN inner_edges i
+"""
