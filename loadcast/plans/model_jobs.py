@@ -8,6 +8,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,7 +185,10 @@ def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5) -> D
             .withColumns(_calendar(F.col("measured_at"))).withColumn("date", F.to_date("measured_at")))
     rows = rows.fillna(0.0, subset=WEATHER_PROFILE)
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(
-        rows.withColumns({c: F.col(c).cast("double") for c in feats}))
+        rows.withColumns({c: F.col(c).cast("double") for c in feats})).select(
+        "date", "group_id", "hour", "day_of_week", "consumption", "features")
+    # Iterative learners rescan their input once per iteration; keep it in executor memory (spilling to disk).
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     folds = backtest.expanding_folds(spark, rows, "date", k).collect()
     presets = {
         "gbt": GBTRegressor(labelCol="consumption", maxIter=50, stepSize=0.1, maxDepth=6, seed=7),
@@ -210,7 +214,9 @@ def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5) -> D
     summary = per_fold.groupBy("model").agg(
         *[x for m in ("mae", "rmse", "mape", "r2") for x in (F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std"))],
         F.count(F.lit(1)).alias("n_folds"))
+    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
     best = summary.agg(F.min_by("model", F.struct("mape_mean", "model")).alias("b")).first()["b"]
+    assembled.unpersist()
     return summary.withColumn("is_best", F.col("model") == F.lit(best))
 
 
