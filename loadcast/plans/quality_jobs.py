@@ -176,3 +176,32 @@ SELECT p.group_id, p.measured_at, p.consumption,
        CASE WHEN p.consumption IS NOT NULL THEN CAST(len(list_filter(i.e, lambda x: x < p.consumption)) AS INTEGER) END AS bin
 FROM panel p CROSS JOIN inner_edges i
 """
+
+MINMAX_SCALE_SQL = "WITH " + inputs.WEATHER_CTE + """,
+f AS (SELECT location, time, coalesce(temp, 0) AS temp, coalesce(dwpt, 0) AS dwpt, coalesce(rhum, 0) AS rhum,
+             coalesce(prcp, 0) AS prcp, coalesce(wspd, 0) AS wspd, coalesce(pres, 0) AS pres FROM weather),
+s AS (SELECT min(temp) AS a1, max(temp) AS b1, min(dwpt) AS a2, max(dwpt) AS b2, min(rhum) AS a3, max(rhum) AS b3,
+             min(prcp) AS a4, max(prcp) AS b4, min(wspd) AS a5, max(wspd) AS b5, min(pres) AS a6, max(pres) AS b6 FROM f)
+SELECT location, time,
+       CASE WHEN b1 = a1 THEN 0.0 ELSE (temp - a1) / (b1 - a1) END AS temp,
+       CASE WHEN b2 = a2 THEN 0.0 ELSE (dwpt - a2) / (b2 - a2) END AS dwpt,
+       CASE WHEN b3 = a3 THEN 0.0 ELSE (rhum - a3) / (b3 - a3) END AS rhum,
+       CASE WHEN b4 = a4 THEN 0.0 ELSE (prcp - a4) / (b4 - a4) END AS prcp,
+       CASE WHEN b5 = a5 THEN 0.0 ELSE (wspd - a5) / (b5 - a5) END AS wspd,
+       CASE WHEN b6 = a6 THEN 0.0 ELSE (pres - a6) / (b6 - a6) END AS pres
+FROM f CROSS JOIN s
+"""
+
+STANDARDIZE_SQL = "WITH " + inputs.WEATHER_CTE + """,
+s AS (SELECT avg(temp) AS m1, stddev_pop(temp) AS s1, avg(dwpt) AS m2, stddev_pop(dwpt) AS s2,
+             avg(rhum) AS m3, stddev_pop(rhum) AS s3, avg(prcp) AS m4, stddev_pop(prcp) AS s4,
+             avg(wspd) AS m5, stddev_pop(wspd) AS s5, avg(pres) AS m6, stddev_pop(pres) AS s6 FROM weather)
+SELECT location, time,
+       CASE WHEN s1 = 0 THEN temp * 0 ELSE (temp - m1) / s1 END AS temp,
+       CASE WHEN s2 = 0 THEN dwpt * 0 ELSE (dwpt - m2) / s2 END AS dwpt,
+       CASE WHEN s3 = 0 THEN rhum * 0 ELSE (rhum - m3) / s3 END AS rhum,
+       CASE WHEN s4 = 0 THEN prcp * 0 ELSE (prcp - m4) / s4 END AS prcp,
+       CASE WHEN s5 = 0 THEN wspd * 0 ELSE (wspd - m5) / s5 END AS wspd,
+       CASE WHEN s6 = 0 THEN pres * 0 ELSE (pres - m6) / s6 END AS pres
+FROM weather CROSS JOIN s
+"""
