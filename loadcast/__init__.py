@@ -14,4 +14,4 @@ Layout:
 * ``loadcast.streaming`` -- incremental and streaming upkeep of the panel
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -37,6 +37,11 @@ def eligible_series(hourly: DataFrame, daily: DataFrame, key: str = "group_id",
     )
 
 
+def hourly_eligible(hourly: DataFrame, key: str = "group_id", min_hourly: int = 100) -> DataFrame:
+    """Whether each series has enough hourly history for a model."""
+    return hourly.groupBy(key).agg((F.count("consumption") >= min_hourly).alias("hourly_eligible"))
+
+
 def positions(times: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0.. in order (one row per calendar step)."""
     d = times.select(col).distinct()
@@ -102,18 +107,17 @@ def regression_metrics(df: DataFrame, y: str, pred: str, by: list[str]) -> DataF
     """MAE, RMSE, MAPE (percent, floored denominator) and R squared per group.
 
     R squared is ``1 - SSE/SST``; for a constant actual it is 1 when every
-    prediction is exact, else 0. The series mean comes from a window over the
-    same grouping, so the whole metric is one shuffle.
+    prediction is exact, else 0. All sums combine before the shuffle, so a
+    large group costs no single task its rows.
     """
     err = F.col(y) - F.col(pred)
-    with_mean = df.withColumn("_ymean", F.avg(y).over(Window.partitionBy(*by)))
-    agg = with_mean.groupBy(*by).agg(
+    agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_valid"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         (F.lit(100.0) * F.avg(F.abs(err) / F.greatest(F.abs(F.col(y)), F.lit(MAPE_EPS)))).alias("mape"),
         F.sum(err * err).alias("_sse"),
-        F.sum((F.col(y) - F.col("_ymean")) ** 2).alias("_sst"),
+        (F.var_pop(y) * F.count(y)).alias("_sst"),
         (F.min(y) == F.max(y)).alias("_const"),
     )
     r2 = (F.when(F.col("_const"), F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import backtest, forecast
 from loadcast.plans import inputs
-from loadcast.sources import write_table
 
 
 def eligible_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,12 +26,12 @@ def profile_forecast_48h(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Runs end to end from the raw tables and writes the forecast table.
     """
-    panel = inputs.consumption_panel(spark, source_dir)
-    grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
-    out = forecast.profile_forecast(panel, grid, eligible_series(spark, source_dir))
-    path = inputs.output_path(spark, "profile_forecast_48h", inputs.fingerprint(spark, source_dir, "meter_readings"))
-    write_table(out, path)
-    return spark.read.parquet(path)
+    def build() -> DataFrame:
+        panel = inputs.consumption_panel(spark, source_dir)
+        grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
+        return forecast.profile_forecast(panel, grid, backtest.hourly_eligible(panel))
+
+    return inputs.stored(spark, "profile_forecast_48h", source_dir, ["meter_readings"], build)
 
 
 def holdout_split(spark: SparkSession, source_dir: str, fraction: float = 0.8) -> DataFrame:

@@ -17,7 +17,7 @@ from loadcast.operators import dimension as dim
 from loadcast.operators import enrich, panel, prices, weather
 from loadcast.session import prepare
 from loadcast.sources import materialize, output_path, read_table, write_table
-from loadcast.sources.sinks import is_complete
+from loadcast.sources.sinks import exists, is_complete
 from loadcast.sources.tables import table_path
 
 log = logging.getLogger("loadcast")
@@ -26,21 +26,19 @@ PANEL_COLUMNS = ["group_id", "measured_at", "consumption", "n_feeds"]
 
 
 def fingerprint(spark: SparkSession, source_dir: str, *tables: str) -> str:
-    """Identity of raw inputs: every data file's path, size and modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, t))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{t}:absent")
-            continue
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    """Identity of raw inputs: a checksum over every data file's path, size and modification time.
+
+    One listing covers all tables; Spark prunes the files' contents from it.
+    """
+    present = [t for t in sorted(tables) if exists(spark, table_path(source_dir, t))]
+    if not present:
+        return "absent"
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load([table_path(source_dir, t) for t in present])
+        .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    )
+    return "|".join(map(str, (*present, *files.first())))
 
 
 def stored(spark: SparkSession, job: str, source_dir: str, tables: list[str], build, partition_by=None,

@@ -70,7 +70,9 @@ def impute_row_median(spark: SparkSession, source_dir: str, n: int = 11) -> Data
     from loadcast.plans import panel_jobs
 
     e = panel_jobs.expand_to_hours(spark, source_dir).select("group_id", "measured_at", "hourly_consumption")
-    return quality.impute_row_median(e, "hourly_consumption", ["group_id"], "measured_at", n)
+    return quality.impute_row_median(
+        e, "hourly_consumption", ["group_id"], "measured_at", n,
+        store=lambda first: inputs.stored(spark, "row_median", source_dir, ["meter_readings", "customer_groups"], lambda: first, params=n))
 
 
 def drop_sparse_rows(spark: SparkSession, source_dir: str, max_null: float = 0.5) -> DataFrame:

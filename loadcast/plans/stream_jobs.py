@@ -1,4 +1,8 @@
-"""Jobs that keep the panel current: batch upserts by landing time and a stream."""
+"""Jobs that keep the panel current: batch upserts by landing time and a stream.
+
+Both keep their state in a folder that belongs to the location of the readings,
+not to its present files, so the next run continues with what has landed since.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +14,13 @@ from loadcast.streaming import upkeep
 
 
 def incremental_readings_upsert(spark: SparkSession, source_dir: str, batch_days: int = 30) -> DataFrame:
-    """Merge the readings batch by batch in landing order into a stored panel.
-
-    Progress (the last applied ``loaded_at`` bound) is recorded after each
-    batch, so a rerun resumes where it stopped and re-applies nothing twice.
-    """
-    root = inputs.output_path(spark, "incremental_panel",
-                              inputs.fingerprint(spark, source_dir, "meter_readings"), batch_days)
+    """Merge newly landed readings batch by batch into the stored panel; corrections replace earlier values."""
+    root = inputs.output_path(spark, "incremental_panel", table_path(source_dir, "meter_readings"))
     return upkeep.upsert_in_batches(spark, inputs.readings(spark, source_dir), root, batch_days)
 
 
 def streaming_hourly_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the readings in landing order and keep hourly consumption per group up to date."""
     inputs.prepare(spark)
-    root = inputs.output_path(spark, "streaming_panel", inputs.fingerprint(spark, source_dir, "meter_readings"))
-    return upkeep.stream_into_panel(spark, table_path(source_dir, "meter_readings"), SCHEMAS["meter_readings"],
-                                    root, root + "/checkpoint")
+    path = table_path(source_dir, "meter_readings")
+    return upkeep.stream_into_panel(spark, path, SCHEMAS["meter_readings"], inputs.output_path(spark, "streaming_panel", path))

@@ -41,18 +41,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster configuration."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return value.rstrip("/")
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder for written tables: the library setting, the checkpoint folder, or the SQL warehouse."""
     value = spark.conf.get(WAREHOUSE_CONF, None)

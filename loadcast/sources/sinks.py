@@ -11,7 +11,9 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadcast import __version__
 from loadcast.session import warehouse_dir
 
 
@@ -34,13 +36,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def output_path(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable folder for ``job``'s output given the inputs it was built from."""
-    digest = hashlib.sha1("|".join(str(i) for i in inputs).encode()).hexdigest()[:16]
+    """Stable folder for ``job``'s output given the inputs it was built from and the library version."""
+    digest = hashlib.sha1("|".join(map(str, (__version__, *inputs))).encode()).hexdigest()[:16]
     return f"{warehouse_dir(spark)}/{job}/{digest}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing any earlier content."""
+    """Write ``df`` to ``path``, replacing any earlier content.
+
+    Rows are rebalanced on the partition columns first, so the number of files
+    per partition follows its size and not the number of tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

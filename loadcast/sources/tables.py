@@ -81,10 +81,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table of ``source_dir`` with its declared schema."""
+    """Read one raw table of ``source_dir`` with its declared schema; raises if the stored files lack a column."""
     if name not in SCHEMAS:
         raise KeyError(f"no declared schema for table {name!r}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def require_columns(df: DataFrame, required: list[str], table: str = "input") -> None:

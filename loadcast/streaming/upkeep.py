@@ -1,121 +1,110 @@
 """Keeping the stored hourly panel current as readings land, in batches or as a stream.
 
-State is a feed-level table, one row per ``(feed_id, measured_at)`` holding
-the latest delivered value, stored as Parquet partitioned by month next to the
-panel it feeds. Merging a batch:
-
-1. reduce the batch to its latest value per feed-hour;
-2. read the state of only the months the batch touches, union, and keep the
-   row with the later ``loaded_at`` per feed-hour (a late row or a correction
-   months after the fact simply lands in its own month);
-3. replace those month partitions of the state, then recompute the panel
-   rows of those months from the state and replace them too.
-
-Every step is a deterministic function of the state and the batch, so
-re-applying a batch, or resuming after a stop in the middle of one, yields
-the same tables. The rewrite cost is proportional to the months a batch
-touches, not to the whole history.
+State is a feed-level table: one row per ``(feed_id, measured_at)`` with the
+latest delivered value, stored by month, with the panel it feeds beside it.
+Merging a batch reads the stored months that the batch touches, keeps the later
+``loaded_at`` per feed-hour, and writes those months to a folder of their own. A
+row appended to the log then names the folder of every month. Until that row
+exists the merge has not happened, so a stop at any point leaves the previous
+state whole, and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.panel import latest_feed_values
-from loadcast.sources.sinks import exists, is_complete
+from loadcast.sources.sinks import exists, write_table
 
-STATE_COLUMNS = ["group_id", "feed_id", "measured_at", "loaded_at", "value"]
+LOG = "version int, applied_until timestamp, month date, folder string"
+FEEDS = "group_id long, feed_id long, measured_at timestamp, loaded_at timestamp, value double"
+PANEL = "group_id long, measured_at timestamp, consumption double, n_feeds int, last_loaded_at timestamp"
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the month partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+def latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The last committed log entry: one row per stored month with its folder."""
+    if not exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], LOG)
+    log = spark.read.schema(LOG).parquet(f"{root}/log")
+    return log.where(F.col("version") == (log.agg(F.max("version")).first()[0] or 0))
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> None:
-    """Upsert one batch of raw readings into the feed state and the panel under ``root``."""
-    state_path, panel_path = f"{root}/feed_state", f"{root}/panel"
-    fresh = latest_feed_values(batch).withColumn("month", F.trunc("measured_at", "month"))
-    months = [r["month"] for r in fresh.select("month").distinct().collect()]
-    if not months:
+def read_months(spark: SparkSession, folders: dict, table: str, schema: str) -> DataFrame:
+    """Rows of ``table`` (feeds or panel) in the given months, each from its current folder."""
+    paths = [f"{folder}/{table}/month={month}" for month, folder in folders.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Upsert one batch of raw readings into the state and the panel under ``root``."""
+    fresh = latest_feed_values(batch)
+    month = F.trunc("measured_at", "month")
+    touched = fresh.groupBy(month.alias("month")).agg(F.max("loaded_at").alias("until")).collect()
+    if not touched:
         return
-    merged = fresh
-    if exists(spark, state_path):
-        old = spark.read.parquet(state_path).filter(F.col("month").isin(months))
-        merged = old.select(*STATE_COLUMNS, "month").unionByName(fresh.select(*STATE_COLUMNS, "month"))
-    latest = F.max_by(F.struct("loaded_at", "value"), F.col("loaded_at"))
-    kept = merged.groupBy("group_id", "feed_id", "measured_at", "month").agg(latest.alias("k")).select(
-        "group_id", "feed_id", "measured_at", F.col("k.loaded_at").alias("loaded_at"),
-        F.col("k.value").alias("value"), "month")
-    staging = f"{root}/staging/{batch_id}"
-    kept.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    _overwrite_months(staged, state_path)
-    hours = staged.groupBy("group_id", "measured_at", "month").agg(
-        F.sum("value").alias("consumption"), F.count(F.lit(1)).cast("int").alias("n_feeds"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    _overwrite_months(hours, panel_path)
-
-
-def read_panel(spark: SparkSession, root: str, with_last_loaded: bool = True) -> DataFrame:
-    cols = ["group_id", "measured_at", "consumption", "n_feeds"] + (["last_loaded_at"] if with_last_loaded else [])
-    return spark.read.parquet(f"{root}/panel").select(*cols)
-
-
-def last_applied(spark: SparkSession, root: str):
-    """The upper ``loaded_at`` bound of the last fully applied batch, or None."""
-    path = f"{root}/progress"
-    if not is_complete(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("applied_until")).first()[0]
+    entries = latest_version(spark, root).collect()
+    folders = {row["month"]: row["folder"] for row in entries}
+    stored = read_months(spark, {r["month"]: folders[r["month"]] for r in touched if r["month"] in folders}, "feeds", FEEDS)
+    latest = F.max_by(F.struct("loaded_at", "value"), F.struct("loaded_at", "value"))
+    kept = (
+        stored.unionByName(fresh).groupBy("group_id", "feed_id", "measured_at").agg(latest.alias("k"))
+        .select("group_id", "feed_id", "measured_at", "k.*", month.alias("month"))
+    )
+    folder = f"{root}/months/{uuid.uuid4().hex}"
+    write_table(kept, f"{folder}/feeds", ["month"])
+    hours = spark.read.schema(FEEDS + ", month date").parquet(f"{folder}/feeds").groupBy("group_id", "measured_at", "month").agg(
+        F.sum("value").alias("consumption"), F.count(F.lit(1)).cast("int").alias("n_feeds"), F.max("loaded_at").alias("last_loaded_at"))
+    write_table(hours, f"{folder}/panel", ["month"])
+
+    folders |= {row["month"]: folder for row in touched}
+    version = max((row["version"] for row in entries), default=0) + 1
+    until = max([row["until"] for row in touched] + [row["applied_until"] for row in entries])
+    log = spark.createDataFrame([(version, until, m, f) for m, f in folders.items()], LOG)
+    log.coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def read_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel as of the last merged batch."""
+    folders = {row["month"]: row["folder"] for row in latest_version(spark, root).collect()}
+    return read_months(spark, folders, "panel", PANEL)
 
 
 def upsert_in_batches(spark: SparkSession, readings: DataFrame, root: str, batch_days: int = 30) -> DataFrame:
-    """Apply the readings in consecutive ``loaded_at`` intervals, in order, resuming after the last one applied.
+    """Apply all readings that landed since the last merged ``loaded_at``, in landing order.
 
-    The driver only walks the interval boundaries; each batch is a Spark job
-    over the rows of its interval, read with a pushed-down range filter.
+    The last merged moment is applied again, since more rows may have landed in
+    it. The driver walks interval bounds only; each batch is a Spark job over the
+    rows of its interval, read with a pushed-down range filter.
     """
-    lo, hi = readings.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if lo is None:
-        return readings.sparkSession.createDataFrame([], "group_id bigint, measured_at timestamp, "
-                                                         "consumption double, n_feeds int, last_loaded_at timestamp")
-    done = last_applied(spark, root)
-    start = lo.replace(hour=0, minute=0, second=0, microsecond=0)
-    step = timedelta(days=batch_days)
-    while start <= hi:
-        end = start + step
-        if done is None or end > done:
-            batch = readings.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            merge_batch(spark, root, batch, start.strftime("%Y%m%dT%H%M%S"))
-            spark.createDataFrame([(end,)], "applied_until timestamp").write.mode("append").parquet(f"{root}/progress")
+    done = latest_version(spark, root).agg(F.max("applied_until")).first()[0]
+    waiting = readings if done is None else readings.where(F.col("loaded_at") >= F.lit(done))
+    start, last = waiting.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    while start is not None and start <= last:
+        end = start + timedelta(days=batch_days)
+        merge_batch(spark, root, waiting.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))))
         start = end
     return read_panel(spark, root)
 
 
-def stream_into_panel(spark: SparkSession, source_path: str, schema, root: str, checkpoint: str) -> DataFrame:
-    """Stream the readings in landing order into the panel through the same idempotent merge.
+def stream_into_panel(spark: SparkSession, source_path: str, schema, root: str, bytes_per_batch: int = 8_000_000_000) -> DataFrame:
+    """Stream the readings in landing order into the panel through the same merge.
 
-    The query checkpoints its progress; a restart resumes from the checkpoint
-    and re-runs at most the interrupted micro-batch, which the merge absorbs.
+    The query checkpoints its progress below ``root``. A restart resumes there and
+    repeats at most the interrupted batch, which the merge absorbs.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if fs.getFileStatus(hpath).isDirectory():
-        stream = reader.parquet(source_path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    folder, _, name = source_path.rpartition("/")
+    if spark.read.format("binaryFile").load(source_path).select("path").first()["path"].endswith(f"/{name}"):
+        stream = reader.option("pathGlobFilter", name).parquet(folder)  # the table is a single file
     else:
-        # A table stored as a single file: watch its folder for that file name.
-        stream = reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_batch(batch.sparkSession, root, batch, f"epoch-{epoch}")
-
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        stream = reader.parquet(source_path)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: merge_batch(batch.sparkSession, root, batch))
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    )
     query.awaitTermination()
-    return read_panel(spark, root, with_last_loaded=False)
+    return read_panel(spark, root).drop("last_loaded_at")

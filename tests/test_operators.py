@@ -157,12 +157,12 @@ def test_forecast_file_round_trip(spark, values):
     assert got == {(g, t): v for g, t, v in rows}
 
 
-def test_exact_quantiles_bracketed_path_matches_direct(spark):
-    from loadcast.functions.quantiles import _direct, exact_quantiles
+def test_exact_quantiles_with_mostly_equal_values(spark):
+    from loadcast.functions.quantiles import exact_quantiles
 
     df = spark.range(0, 60000).select((F.pmod(F.xxhash64("id"), F.lit(997)) / F.lit(3.0)).alias("x"))
-    df = df.union(spark.range(0, 20000).select(F.lit(0.0).alias("x")))
-    qs = [i / 10 for i in range(11)] + [0.25, 0.75]
-    got = exact_quantiles(df, "x", qs, direct_limit=100, accuracy=500, bracket_limit=2000)
-    want = _direct(df.select(F.col("x").alias("v")), qs)
-    assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
+    df = df.union(spark.range(0, 200000).select(F.lit(7.0).alias("x"))).union(spark.sql("select cast(null as double)"))
+    qs = [i / 10 for i in range(11)] + [0.03, 0.97]
+    want = df.agg(F.percentile("x", F.array(*map(F.lit, qs)))).first()[0]
+    assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(exact_quantiles(df, "x", qs), want))
+    assert exact_quantiles(df.limit(0), "x", [0.5]) == [None]
