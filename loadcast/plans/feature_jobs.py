@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar as cal
-from loadcast.operators import aggregate, encoder, enrich, grid, prices, selection, windows
+from loadcast.operators import aggregate, encoder, enrich, grid, prices, windows
 from loadcast.plans import calendar_jobs, inputs
-from loadcast.sources import read_table, write_table
+from loadcast.sources import is_complete, read_table, write_table
 
 ALL_TABLES = ["meter_readings", "customer_groups", "spot_prices", "weather_obs", "grid_flows", "zone_prices",
               "locations"]
 KEYS = ["group_id", "measured_at"]
 HOURLY_DIM, DAILY_DIM = 8, 12
+# Columns that are no model input: keys, the target, and those that know the row's own day or a later one.
+NOT_INPUTS = {"group_id", "year", "day", "consumption", "n_feeds", "consumption_daily", "consumption_vs_year_mean"}
+
+
+def latitudes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latitude of every weather location."""
+    places = read_table(spark, source_dir, "locations").where("kind = 'weather' and name is not null")
+    return places.groupBy(F.col("name").alias("city_key")).agg(F.avg("lat").alias("latitude"))
 
 
 def _hourly_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,11 +38,13 @@ def _hourly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     t = F.col("measured_at")
     parts = cal.calendar_parts(t)
     e = e.withColumns(parts).withColumns(cal.calendar_flags(t)).withColumns(cal.cyclical_encoding(t))
+    e = e.join(latitudes(spark, source_dir), "city_key", "left").withColumn(
+        "daylight_hours", cal.daylight_hours(t, F.coalesce("latitude", F.lit(cal.DEFAULT_LATITUDE)))).drop("latitude")
     e = e.withColumns({"season": cal.season(t), **cal.special_periods(t), "is_holiday": cal.holiday_flag(t),
                        "week_of_heating_season": cal.week_of_season(t), **cal.degree_days(F.col("temp"))})
     feats = {}
     feats.update(windows.lag_columns("consumption", [1, 7, 14, 30], ["group_id"], "measured_at"))
-    feats.update(windows.rolling_columns("consumption", [7, 14, 30], ["group_id"], "measured_at"))
+    feats.update(windows.rolling_columns("consumption", [7, 14, 30], ["group_id"], "measured_at", include_current=False))
     return e.withColumns(feats)
 
 
@@ -45,6 +57,7 @@ def build_hourly_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Lags and rolling statistics share one window ordering per group, so they
     cost one exchange and one sort; every calendar feature is a projection.
+    Statistics of consumption end before the row's own hour.
     """
     return hourly_feature_table(spark, source_dir)
 
@@ -56,23 +69,25 @@ def _daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
         **{f"consumption_lag_{n}": F.lag("consumption_daily", n).over(w) for n in (1, 7, 14, 30, 365)},
         **{f"price_lag_{n}": F.lag("price_finland_daily", n).over(w) for n in (1, 7)},
         **{f"temperature_lag_{n}": F.lag("temperature_mean_daily", n).over(w) for n in (1, 7)},
-        "consumption_mean_7d": F.avg("consumption_daily").over(w.rowsBetween(-6, 0)),
-        "consumption_std_7d": F.stddev_samp("consumption_daily").over(w.rowsBetween(-6, 0)),
-        "consumption_mean_30d": F.avg("consumption_daily").over(w.rowsBetween(-29, 0)),
-        "consumption_std_30d": F.stddev_samp("consumption_daily").over(w.rowsBetween(-29, 0)),
+        "consumption_mean_7d": F.avg("consumption_daily").over(w.rowsBetween(-7, -1)),
+        "consumption_std_7d": F.stddev_samp("consumption_daily").over(w.rowsBetween(-7, -1)),
+        "consumption_mean_30d": F.avg("consumption_daily").over(w.rowsBetween(-30, -1)),
+        "consumption_std_30d": F.stddev_samp("consumption_daily").over(w.rowsBetween(-30, -1)),
         "price_mean_7d": F.avg("price_finland_daily").over(w.rowsBetween(-6, 0)),
         "wet_days_7": F.count_if(F.col("precipitation_total_daily") > 0).over(w.rowsBetween(-6, 0)),
         "temperature_range_daily": F.col("temperature_max_daily") - F.col("temperature_min_daily"),
     })
     d = windows.add_rolling_slope(d.withColumn("_k", F.lit(0)), "consumption_daily", "consumption_trend_30",
                                   ["_k"], "date").drop("_k")
+    d = d.withColumn("consumption_trend_30", F.lag("consumption_trend_30").over(w))
+    latitude = latitudes(spark, source_dir).agg(F.avg("latitude")).first()[0] or cal.DEFAULT_LATITUDE
     first = d.agg(F.min("date")).first()[0]
     d = d.withColumns({
         "days_since_start": F.datediff("date", F.lit(first)),
         "consumption_vs_year_mean": F.col("consumption_daily") - F.avg("consumption_daily").over(
             Window.partitionBy(F.year("date"))),
         "is_holiday": cal.holiday_flag(F.col("date")),
-        "daylight_hours": cal.daylight_hours(F.col("date")),
+        "daylight_hours": cal.daylight_hours(F.col("date"), latitude),
         **cal.degree_days(F.col("temperature_mean_daily")),
         **cal.fourier_terms(F.col("date")),
     })
@@ -80,11 +95,11 @@ def _daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
     nxt = calendar_jobs.days_to_next_event(d.select("date", "is_holiday"), "is_holiday")
     d = d.join(F.broadcast(nxt), "date", "left")
     hourly = inputs.enriched_panel(spark, source_dir).select(*KEYS, "consumption")
-    return enrich.attach_daily(hourly, d.drop("is_holiday"))
+    return enrich.attach_daily(hourly, d)
 
 
 def daily_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = ["meter_readings", "customer_groups", "spot_prices", "weather_obs"]
+    tables = ["meter_readings", "customer_groups", "spot_prices", "weather_obs", "locations"]
     return inputs.stored(spark, "daily_features", source_dir, tables, lambda: _daily_build(spark, source_dir))
 
 
@@ -97,89 +112,98 @@ def build_daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_feature_table(spark, source_dir)
 
 
-def _numeric(df: DataFrame, exclude: set[str]) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if f.name not in exclude and f.dataType.typeName() in ("double", "integer", "long", "float")]
+def model_inputs(table: DataFrame) -> list[str]:
+    """Numeric columns of a feature table that a model may learn from."""
+    return [f.name for f in table.schema.fields
+            if f.name not in NOT_INPUTS and f.dataType.typeName() in ("double", "integer", "long", "float")]
 
 
-def encoder_inputs(spark: SparkSession, source_dir: str, grain: str) -> tuple[DataFrame, list[str]]:
-    """Standardized numeric feature columns of a feature table (keys and target excluded)."""
-    table = hourly_feature_table(spark, source_dir) if grain == "hourly" else daily_feature_table(spark, source_dir)
-    cols = _numeric(table, {"group_id", "consumption", "n_feeds"})
-    scaled = selection.standardize_apply(table, selection.standardize_fit(table, cols))
-    return scaled, cols
+def split_of_row() -> Column:
+    """train for the first 80 % of a group's hours with consumption, valid for the rest, NULL without consumption."""
+    order = Window.partitionBy("group_id").orderBy("measured_at")
+    place, n = F.count("consumption").over(order), F.count("consumption").over(Window.partitionBy("group_id"))
+    return F.when(F.col("consumption").isNotNull(), F.when(place <= F.floor(F.lit(0.8) * n), "train").otherwise("valid"))
 
 
-def _store_encoder(spark: SparkSession, path: str, grain: str, model: dict) -> None:
-    rows = [(grain, model["cols"], model["dim"], k, list(v.shape), v.ravel().tolist())
-            for k, v in model["weights"].items()]
-    df = spark.createDataFrame(rows, "grain string, cols array<string>, dim int, layer string, "
-                                     "shape array<int>, values array<double>")
-    write_table(df, path)
+def feature_table(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
+    return hourly_feature_table(spark, source_dir) if grain == "hourly" else daily_feature_table(spark, source_dir)
 
 
-def _load_encoder(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.parquet(path).collect()
-    weights = {r["layer"]: np.array(r["values"]).reshape(r["shape"]) for r in rows}
-    return {"cols": list(rows[0]["cols"]), "dim": rows[0]["dim"], "weights": weights}
+def trained_encoder(spark: SparkSession, source_dir: str, grain: str, epochs: int = 30, seed: int = 42) -> tuple[encoder.Encoder, DataFrame]:
+    """The encoder of a grain and the history of its training, from storage or trained on all training rows."""
+    path = inputs.output_path(spark, f"encoder_{grain}", inputs.fingerprint(spark, source_dir, *ALL_TABLES), epochs, seed)
+    if not is_complete(spark, path + "_history"):
+        table = feature_table(spark, source_dir, grain)
+        train = table.withColumn("split", split_of_row()).where("split = 'train'")
+        start = encoder.start_encoder(train, model_inputs(table), HOURLY_DIM if grain == "hourly" else DAILY_DIM, seed=seed)
+        rows = encoder_rows(spark, source_dir, grain, start.cols)
+        model, history = encoder.fit_encoder(rows.where("split = 'train'"), start, epochs, seed=seed)
+        arrays = {"centre": model.centre, "scale": model.scale, "axes": model.axes, **{f"layer_{i}": w for i, w in enumerate(model.layers)}}
+        write_table(spark.createDataFrame(
+            [(name, model.cols, list(a.shape), a.ravel().tolist()) for name, a in arrays.items()],
+            "name string, cols array<string>, shape array<int>, numbers array<double>"), path)
+        write_table(spark.createDataFrame([(grain, *h) for h in history], "grain string, epoch int, loss double, rows long"), path + "_history")
+    stored = {r["name"]: r for r in spark.read.parquet(path).collect()}
+    arrays = {name: np.array(r["numbers"]).reshape(r["shape"]) for name, r in stored.items()}
+    model = encoder.Encoder(list(stored["axes"]["cols"]), arrays["centre"], arrays["scale"], arrays["axes"], [arrays[f"layer_{i}"] for i in range(8)])
+    return model, spark.read.parquet(path + "_history")
 
 
-def encoder_model(spark: SparkSession, source_dir: str, grain: str, epochs: int = 30, seed: int = 42):
-    """Train (or reuse) the encoder of a grain; returns the model and its training history."""
-    dim = HOURLY_DIM if grain == "hourly" else DAILY_DIM
-    path = inputs.output_path(spark, f"encoder_{grain}", inputs.fingerprint(spark, source_dir, *ALL_TABLES),
-                              epochs, seed)
-    hist_path = path + "_history"
-    if not inputs.is_complete(spark, path):
-        scaled, cols = encoder_inputs(spark, source_dir, grain)
-        sample = selection.sample_rows(scaled, KEYS, ratio=0.1, cap=500000, seed=seed)
-        model, history = encoder.fit_encoder(sample, cols, dim, epochs=epochs, seed=seed)
-        err = encoder.reconstruction_error(scaled, model)
-        _store_encoder(spark, path, grain, model)
-        write_table(spark.createDataFrame([(grain, e, loss, n, err) for e, loss, n in history],
-                                          "grain string, epoch int, loss double, rows long, "
-                                          "full_table_mse double"), hist_path)
-    return _load_encoder(spark, path), spark.read.parquet(hist_path)
+def encoder_rows(spark: SparkSession, source_dir: str, grain: str, cols: list[str]) -> DataFrame:
+    """Stored inputs (x) and split of every row with consumption; training reads them once per epoch."""
+    return inputs.stored(
+        spark, f"encoder_rows_{grain}", source_dir, ALL_TABLES, params=json.dumps(cols),
+        build=lambda: feature_table(spark, source_dir, grain).select(encoder.inputs_of(cols).alias("x"), split_of_row().alias("split")).where("split is not null"))
 
 
 def train_feature_encoder(spark: SparkSession, source_dir: str, epochs: int = 30) -> DataFrame:
     """Train the hourly (8-dimensional) and daily (12-dimensional) encoders; return their loss history."""
-    _, hourly = encoder_model(spark, source_dir, "hourly", epochs)
-    _, daily = encoder_model(spark, source_dir, "daily", epochs)
-    return hourly.unionByName(daily)
+    return trained_encoder(spark, source_dir, "hourly", epochs)[1].unionByName(trained_encoder(spark, source_dir, "daily", epochs)[1])
 
 
-def latents(spark: SparkSession, source_dir: str, grain: str, keep: list[str] | None = None) -> DataFrame:
-    model, _ = encoder_model(spark, source_dir, grain)
-    scaled, _ = encoder_inputs(spark, source_dir, grain)
-    prefix = "ae_h" if grain == "hourly" else "ae_d"
-    return encoder.encode(scaled, model, prefix, keep or KEYS)
+def encoder_reconstruction_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each encoder restores held-out rows, next to principal components of the same number.
+
+    ``trained`` tells whether the encoder is at least as good as the components.
+    """
+    out = []
+    for name, grain in (("ae_h", "hourly"), ("ae_d", "daily")):
+        model, _ = trained_encoder(spark, source_dir, grain)
+        rows = encoder_rows(spark, source_dir, grain, model.cols)
+        n_valid, own, components, mean = encoder.reconstruction_errors(rows.where("split = 'valid'"), model)
+        n_train = rows.where("split = 'train'").count()
+        out.append((name, HOURLY_DIM if grain == "hourly" else DAILY_DIM, len(model.cols), n_train, n_valid, own, components, mean, own <= components))
+    return spark.createDataFrame(out, "encoder string, n_latents int, n_features int, n_train long, n_valid long, "
+                                      "encoder_mse double, pca_mse double, mean_mse double, trained boolean")
 
 
 def encode_latents(spark: SparkSession, source_dir: str, grain: str = "hourly") -> DataFrame:
-    """Each feature row's keys with the encoder's latent columns ae_h_1..8 (or ae_d_1..12)."""
-    return latents(spark, source_dir, grain)
+    """Every feature row with the encoder's latent columns ae_h_1..8 (or ae_d_1..12) appended."""
+    model, _ = trained_encoder(spark, source_dir, grain)
+    return encoder.encode(feature_table(spark, source_dir, grain), model, "ae_h" if grain == "hourly" else "ae_d")
 
 
 def hourly_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys, group attributes, calendar columns, hourly latents and the target, per group and hour."""
-    keep = KEYS + ["date", "customer_type", "region", "year", "month", "hour", "day_of_week", "season",
-                   "is_weekend", "is_holiday", "consumption"]
-    out = latents(spark, source_dir, "hourly", keep)
-    return out.withColumnRenamed("consumption", "hourly_consumption")
+    """Keys, group attributes, calendar columns, hourly latents and the target, per group and hour; written as a table."""
+    cols = [*KEYS, "date", "customer_type", "region", "year", "month", "hour", "day_of_week", "season", "is_weekend", "is_holiday"]
+    return inputs.stored(
+        spark, "hourly_training_table", source_dir, ALL_TABLES,
+        lambda: encode_latents(spark, source_dir).select(
+            *cols, *[f"ae_h_{i + 1}" for i in range(HOURLY_DIM)], F.col("consumption").alias("hourly_consumption")))
 
 
 def daily_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per group and day: mean daily latents, calendar columns and the summed daily target."""
-    lat = latents(spark, source_dir, "daily", KEYS + ["consumption"])
+    """Per group and day: mean daily latents, calendar columns and the summed daily target; written as a table."""
     names = [f"ae_d_{i + 1}" for i in range(DAILY_DIM)]
-    daily = lat.groupBy("group_id", F.to_date("measured_at").alias("date")).agg(
-        *[F.avg(n).alias(n) for n in names], F.coalesce(F.sum("consumption"), F.lit(0.0)).alias("daily_consumption"))
-    d = F.col("date")
-    dim = inputs.group_dimension(spark, source_dir).select("group_id", "customer_type", "region")
-    return daily.join(dim, "group_id", "left").withColumns({
-        "month": F.month(d), "day_of_week": cal.weekday0(d), "season": cal.season(d),
-        "is_weekend": (cal.weekday0(d) >= 5).cast("int"), "is_holiday": cal.holiday_flag(d),
-    }).select("group_id", "date", "customer_type", "region", "month", "day_of_week", "season", "is_weekend",
-              "is_holiday", *names, "daily_consumption")
 
+    def build() -> DataFrame:
+        daily = encode_latents(spark, source_dir, "daily").groupBy("group_id", F.to_date("measured_at").alias("date")).agg(
+            *[F.avg(n).alias(n) for n in names], F.coalesce(F.sum("consumption"), F.lit(0.0)).alias("daily_consumption"))
+        d = F.col("date")
+        dim = inputs.group_dimension(spark, source_dir).select("group_id", "customer_type", "region")
+        return daily.join(dim, "group_id", "left").select(
+            "group_id", "date", "customer_type", "region", F.month(d).alias("month"), cal.weekday0(d).alias("day_of_week"),
+            cal.season(d).alias("season"), (cal.weekday0(d) >= 5).cast("int").alias("is_weekend"), cal.holiday_flag(d).alias("is_holiday"),
+            *names, "daily_consumption")
+
+    return inputs.stored(spark, "daily_training_table", source_dir, ALL_TABLES, build)
