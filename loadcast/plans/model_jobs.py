@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import date
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar as cal
-from loadcast.operators import backtest, forecast, models
+from loadcast.operators import backtest, explore, forecast, models
 from loadcast.operators.learners import HistogramBooster, mape
 from loadcast.plans import inputs
+from loadcast.plans.backtest_jobs import profile_backtest_metrics
+from loadcast.plans.dashboard_jobs import export_lines
+from loadcast.plans.feature_jobs import ALL_TABLES, hourly_feature_table, model_inputs
 from loadcast.sources import write_table
 
+MODEL_TABLES = ["meter_readings", "customer_groups", "weather_obs"]
 WEATHER_PROFILE = ["temp", "rhum", "prcp", "wspd", "pres"]
 
 
@@ -34,7 +41,7 @@ def hourly_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     elig = eligible(spark, source_dir).filter("hourly_eligible").select("group_id")
     rows = enriched.join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("measured_at")))
     split = backtest.holdout_split(rows, ["group_id"], "measured_at")
-    return split.select("group_id", F.lit("hourly").alias("grain"),
+    return split.select("group_id", F.lit("hourly").alias("grain"), F.col("measured_at").alias("t"),
                         models.feature_vector(models.HOURLY_FEATURES).alias("x"),
                         F.col("consumption").alias("y"), "split")
 
@@ -45,7 +52,7 @@ def daily_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     elig = eligible(spark, source_dir).filter("daily_eligible").select("group_id")
     rows = daily.join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("date").cast("timestamp")))
     split = backtest.holdout_split(rows, ["group_id"], "date")
-    return split.select("group_id", F.lit("daily").alias("grain"),
+    return split.select("group_id", F.lit("daily").alias("grain"), F.col("date").cast("timestamp").alias("t"),
                         models.feature_vector(models.DAILY_FEATURES).alias("x"),
                         F.col("daily_consumption").alias("y"), "split")
 
@@ -65,50 +72,88 @@ def model_table(spark: SparkSession, source_dir: str, params: dict | None = None
 
 
 def train_group_models(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
-    """One boosted-tree model per eligible group and grain, written as a model table."""
+    """One boosted-tree model per eligible group and grain, written as a model table.
+
+    ``params`` maps a grain to its settings, such as the ones ``best_settings`` finds.
+    """
     return model_table(spark, source_dir, params)
 
 
 def forecast_48h(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
-    """Each group's hourly model scored on the next 48 hours; groups without a model get 0.0."""
-    panel = inputs.consumption_panel(spark, source_dir)
-    grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
-    profile = inputs.enriched_panel(spark, source_dir).groupBy("group_id").agg(
-        *[F.avg(c).alias(c) for c in WEATHER_PROFILE])
-    g = grid.join(profile, "group_id", "left").withColumn("x", models.feature_vector(models.HOURLY_FEATURES))
-    hourly = model_table(spark, source_dir, params).filter(F.col("grain") == "hourly")
-    out = models.score_per_series(g, hourly, ["group_id", "measured_at"])
-    path = inputs.output_path(spark, "forecast_48h", inputs.fingerprint(spark, source_dir, "meter_readings",
-                                                                       "customer_groups", "weather_obs"))
-    write_table(out, path)
-    return spark.read.parquet(path)
+    """Each group's hourly model scored on the next 48 hours; groups without a model get 0.0.
+
+    The forecast is written as a table and as the dashboard's file.
+    """
+    def build() -> DataFrame:
+        panel = inputs.consumption_panel(spark, source_dir)
+        grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
+        profile = inputs.enriched_panel(spark, source_dir).groupBy("group_id").agg(*[F.avg(c).alias(c) for c in WEATHER_PROFILE])
+        g = grid.join(profile, "group_id", "left").withColumn("x", models.feature_vector(models.HOURLY_FEATURES))
+        hourly = model_table(spark, source_dir, params).filter(F.col("grain") == "hourly")
+        return models.score_per_series(g, hourly, ["group_id", "measured_at"])
+
+    out = stored_forecast(spark, source_dir, "forecast_48h", build, params)
+    exported(spark, source_dir, "forecast_48h.csv", out, "measured_at", params)
+    return out
+
+
+def stored_forecast(spark: SparkSession, source_dir: str, name: str, build, params: object) -> DataFrame:
+    return inputs.stored(spark, name, source_dir, MODEL_TABLES, build, params=json.dumps(params, sort_keys=True))
 
 
-def first_forecast_month(panel: DataFrame) -> date | None:
-    last = panel.agg(F.max("measured_at")).first()[0]
-    if last is None:
-        return None
-    return date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+def exported(spark: SparkSession, source_dir: str, file_name: str, forecasts: DataFrame, time_col: str, params: object) -> DataFrame:
+    """Write a forecast in the dashboard's format and return the lines."""
+    key = inputs.fingerprint(spark, source_dir, *MODEL_TABLES) + json.dumps(params, sort_keys=True)
+    return export_lines(spark, forecasts, "exported_forecasts", key, file_name, time_col)
 
 
 def forecast_12m(spark: SparkSession, source_dir: str, months: int = 12, params: dict | None = None) -> DataFrame:
-    """Per group and month: the sum of the daily model's predictions over every day of the month."""
-    panel = inputs.consumption_panel(spark, source_dir)
-    start = first_forecast_month(panel)
-    end_excl = date(start.year + (start.month - 1 + months) // 12, (start.month - 1 + months) % 12 + 1, 1)
-    days = panel.select("group_id").distinct().select(
-        "group_id", F.explode(F.sequence(F.lit(start), F.date_sub(F.lit(end_excl), 1))).alias("date"))
-    t = F.col("date").cast("timestamp")
-    grid = days.withColumns(_calendar(t)).withColumn("x", models.feature_vector(models.DAILY_FEATURES))
-    daily = model_table(spark, source_dir, params).filter(F.col("grain") == "daily")
-    scored = models.score_per_series(grid, daily, ["group_id", "date"])
-    out = scored.groupBy("group_id", F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).cast("int").alias("days"), F.sum("forecast").alias("forecast"),
-        F.bool_and("has_model").alias("has_model"))
-    path = inputs.output_path(spark, "forecast_12m", inputs.fingerprint(spark, source_dir, "meter_readings",
-                                                                       "customer_groups"), months)
-    write_table(out, path)
-    return spark.read.parquet(path)
+    """Per group and month: the sum of the daily model's predictions over every day of the month.
+
+    Starts with the month after the panel's last hour. The forecast is written
+    as a table and as the dashboard's file.
+    """
+    def build() -> DataFrame:
+        panel = inputs.consumption_panel(spark, source_dir)
+        first = panel.agg(F.add_months(F.trunc(F.max("measured_at"), "month"), 1).alias("first"))
+        days = panel.select("group_id").distinct().join(F.broadcast(first)).select("group_id", F.explode(F.sequence(
+            "first", F.date_sub(F.add_months("first", months), 1))).alias("date"))
+        grid = days.withColumns(_calendar(F.col("date").cast("timestamp"))).withColumn("x", models.feature_vector(models.DAILY_FEATURES))
+        daily = model_table(spark, source_dir, params).filter(F.col("grain") == "daily")
+        return models.score_per_series(grid, daily, ["group_id", "date"]).groupBy("group_id", F.trunc("date", "month").alias("month")).agg(
+            F.count(F.lit(1)).cast("int").alias("days"), F.sum("forecast").alias("forecast"), F.bool_and("has_model").alias("has_model"))
+
+    out = stored_forecast(spark, source_dir, "forecast_12m", build, [months, params])
+    exported(spark, source_dir, "forecast_12m.csv", out, "month", [months, params])
+    return out
+
+
+def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual consumption (y) and the hourly model's prediction for every validation hour of an eligible group."""
+    valid = hourly_training_rows(spark, source_dir).where("split = 'valid'")
+    return models.score_per_series(valid, model_table(spark, source_dir).where("grain = 'hourly'"), ["group_id", "t", "y"])
+
+
+def boosted_backtest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout errors per group of the boosted hourly models next to those of the seasonal-profile predictor."""
+    measures = ["mae", "rmse", "mape", "r2"]
+    profile = profile_backtest_metrics(spark, source_dir).select("group_id", "n_valid", *[F.col(m).alias(f"profile_{m}") for m in measures])
+    boosted = backtest.regression_metrics(holdout_predictions(spark, source_dir), "y", "forecast", ["group_id"]).select("group_id", *measures)
+    return profile.join(boosted, "group_id", "left").select(
+        "group_id", "n_valid", F.col("mae").isNotNull().alias("has_model"), *measures, *[f"profile_{m}" for m in measures])
+
+
+def forecast_intervals(spark: SparkSession, source_dir: str, level: float = 0.9) -> DataFrame:
+    """The 48-hour forecast with a range as wide as ``level`` of the group's holdout hours need."""
+    def build() -> DataFrame:
+        off = holdout_predictions(spark, source_dir).select("group_id", F.abs(F.col("y") - F.col("forecast")).alias("off"))
+        share = off.withColumn("share", F.cume_dist().over(Window.partitionBy("group_id").orderBy("off")))
+        margin = share.where(F.col("share") >= level).groupBy("group_id").agg(F.min("off").alias("margin"), F.min("share").alias("coverage"))
+        return forecast_48h(spark, source_dir).join(margin, "group_id", "left").select(
+            "group_id", "measured_at", "forecast", (F.col("forecast") - F.col("margin")).alias("lower"),
+            (F.col("forecast") + F.col("margin")).alias("upper"), "coverage", "has_model")
+
+    return stored_forecast(spark, source_dir, "forecast_intervals", build, level)
 
 
 def trial_settings(n_trials: int, seed: int) -> list[dict]:
@@ -121,103 +166,118 @@ def trial_settings(n_trials: int, seed: int) -> list[dict]:
             "n_trees": int(rng.integers(200, 801)),
             "learning_rate": float(math.exp(rng.uniform(math.log(0.01), math.log(0.2)))),
             "max_depth": int(rng.integers(3, 11)),
+            "max_leaves": int(rng.integers(16, 257)),
             "min_leaf": int(rng.integers(20, 201)),
             "subsample": float(rng.uniform(0.6, 1.0)),
             "colsample": float(rng.uniform(0.6, 1.0)),
+            "l1": float(rng.uniform(0.0, 10.0)),
             "l2": float(rng.uniform(0.0, 10.0)),
             "seed": int(seed + i),
         })
     return out
 
 
-def tune_hyperparameters(spark: SparkSession, source_dir: str, n_trials: int = 50, seed: int = 42) -> DataFrame:
-    """Seeded parallel search of boosting settings on the largest group's holdout MAPE.
+def tune_hyperparameters(spark: SparkSession, source_dir: str, n_trials: int = 50, seed: int = 42, grain: str = "hourly") -> DataFrame:
+    """Seeded parallel search of boosting settings on the holdout MAPE of the group with most rows.
 
-    The tuning group's rows are written once to the shared warehouse; each
-    trial task reads that one bounded series file and fits its own settings,
-    so trials run in parallel without replicating the series per trial.
+    One row per trial with its settings, error and whether it is the best. Each
+    trial is a task of its own that gets the series (one group's history) from a
+    shuffle. The scored trials are written once.
     """
-    from loadcast.operators.aggregate import largest_series
-
-    panel = inputs.consumption_panel(spark, source_dir)
-    top = largest_series(panel, 1).select("group_id")
-    rows = hourly_training_rows(spark, source_dir).join(top, "group_id", "left_semi")
-    path = inputs.output_path(spark, "tuning_series", inputs.fingerprint(spark, source_dir, "meter_readings",
-                                                                        "customer_groups", "weather_obs"))
-    write_table(rows.coalesce(1), path)
-    trials = spark.createDataFrame(pd.DataFrame(trial_settings(n_trials, seed)))
-    trials = trials.repartition(max(1, min(n_trials, spark.sparkContext.defaultParallelism)))
-    files = [r.path for r in spark.read.parquet(path).select(F.input_file_name().alias("path")).distinct().collect()]
-
-    def run(batches):
-        import pyarrow.dataset as ds
-
-        data = ds.dataset([f.replace("file://", "").replace("file:", "") for f in files]).to_table().to_pandas()
-        train, valid = data[data["split"] == "train"], data[data["split"] == "valid"]
-        X, y = np.array(train["x"].tolist(), dtype=float), train["y"].to_numpy(float)
-        Xv, yv = np.array(valid["x"].tolist(), dtype=float), valid["y"].to_numpy(float)
-        for pdf in batches:
-            scores = []
-            for rec in pdf.to_dict("records"):
-                params = {k: v for k, v in rec.items() if k != "trial"}
-                m = HistogramBooster(params=params).fit(X, y)
-                scores.append(mape(yv, m.predict(Xv)) if len(yv) else float("nan"))
-            yield pdf.assign(valid_mape=scores)
-
-    schema = trials.schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", valid_mape double"
-    scored = trials.mapInPandas(run, schema)
-    best = scored.agg(F.min_by("trial", F.struct("valid_mape", "trial")).alias("b")).first()["b"]
-    return scored.withColumn("is_best", F.col("trial") == F.lit(best))
-
-
-def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """Expanding-window cross-validation of pooled MLlib tree ensembles and the profile learner.
-
-    One model is fitted per fold over all groups; metrics are averaged over
-    folds (population deviation across folds) and the lowest mean MAPE wins,
-    ties by name.
+    trials = trial_settings(n_trials, seed)
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        trial = trials[int(pdf["trial"].iloc[0])]
+        pdf = pdf.sort_values("t", kind="stable")
+        train, valid = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "valid"]
+        model = HistogramBooster(params=trial).fit(np.array(train["x"].tolist(), dtype=float), train["y"].to_numpy(float))
+        error = mape(valid["y"].to_numpy(float), model.predict(np.array(valid["x"].tolist(), dtype=float)))
+        return pd.DataFrame({"trial": [trial["trial"]], "settings": [json.dumps(trial)], "valid_mape": [error]})
+
+    def build() -> DataFrame:
+        rows = hourly_training_rows(spark, source_dir) if grain == "hourly" else daily_training_rows(spark, source_dir)
+        largest = rows.groupBy("group_id").count().orderBy(F.desc("count"), "group_id").limit(1).select("group_id")
+        series = rows.join(F.broadcast(largest), "group_id").withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
+        scored = series.repartition(n_trials, "trial").groupBy("trial").applyInPandas(score, "trial int, settings string, valid_mape double")
+        best = F.row_number().over(Window.orderBy("valid_mape", "trial")) == 1  # as many rows as trials
+        return scored.select(F.lit(grain).alias("grain"), "trial", "settings", "valid_mape", best.alias("is_best"))
+
+    return inputs.stored(spark, "tuning", source_dir, MODEL_TABLES, build, params=(grain, n_trials, seed))
+
+
+def best_settings(spark: SparkSession, source_dir: str) -> dict[str, dict]:
+    """The winning settings of both grains, for ``train_group_models`` and the forecasts."""
+    trials = tune_hyperparameters(spark, source_dir).unionByName(tune_hyperparameters(spark, source_dir, grain="daily"))
+    return {row["grain"]: json.loads(row["settings"]) for row in trials.where("is_best").collect()}
+
+
+def publish_tuned_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tune both kinds of model, train every eligible group with the winners, and publish both dashboard files.
+
+    Returns the values read back from the files, with the settings of each group's model.
+    """
+    settings = best_settings(spark, source_dir)
+    out = []
+    for file_name, grain, time_col, params, forecasts in (
+        ("forecast_48h.csv", "hourly", "measured_at", settings, forecast_48h(spark, source_dir, settings)),
+        ("forecast_12m.csv", "daily", "month", [12, settings], forecast_12m(spark, source_dir, params=settings)),
+    ):
+        lines = exported(spark, source_dir, file_name, forecasts, time_col, params)
+        published = explore.read_published_forecast(explore.lines_to_cells(lines, file_name))
+        known = forecasts.groupBy("group_id").agg(F.bool_and("has_model").alias("has_model"))
+        text = F.lit(json.dumps(settings[grain], sort_keys=True) if grain in settings else None).cast("string")
+        out.append(published.join(known, "group_id").select(
+            F.lit(file_name).alias("file_name"), "group_id", "measured_at", "value", "has_model", F.when(F.col("has_model"), text).alias("settings")))
+    return out[0].unionByName(out[1])
+
+
+def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5, gbt: dict | None = None, forest: dict | None = None) -> DataFrame:
+    """Expanding-window cross-validation of pooled tree ensembles and the profile learner on the feature table.
+
+    One model is fitted per fold over all groups; metrics are averaged over folds
+    (population deviation across folds) and the lowest mean MAPE wins, ties by
+    name. A winning ensemble is fitted again on all rows and stored with its
+    feature list. ``gbt`` and ``forest`` change the ensembles' settings.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
-    feats = models.HOURLY_FEATURES + ["group_id"]
-    rows = (inputs.enriched_panel(spark, source_dir).filter(F.col("consumption").isNotNull())
-            .withColumns(_calendar(F.col("measured_at"))).withColumn("date", F.to_date("measured_at")))
-    rows = rows.fillna(0.0, subset=WEATHER_PROFILE)
-    assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(
-        rows.withColumns({c: F.col(c).cast("double") for c in feats})).select(
-        "date", "group_id", "hour", "day_of_week", "consumption", "features")
-    # Iterative learners rescan their input once per iteration; keep it in executor memory (spilling to disk).
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    folds = backtest.expanding_folds(spark, rows, "date", k).collect()
     presets = {
-        "gbt": GBTRegressor(labelCol="consumption", maxIter=50, stepSize=0.1, maxDepth=6, seed=7),
-        "random_forest": RandomForestRegressor(labelCol="consumption", numTrees=50, maxDepth=10, seed=7),
+        "gbt": GBTRegressor(labelCol="consumption", maxIter=200, stepSize=0.1, maxDepth=8, seed=7),
+        "random_forest": RandomForestRegressor(labelCol="consumption", numTrees=100, maxDepth=15, seed=7),
     }
-    preds = []
-    for f in folds:
-        train = assembled.filter(F.col("date") <= F.lit(f["train_end"]))
-        test = assembled.filter(F.col("date").between(F.lit(f["test_start"]), F.lit(f["test_end"])))
-        for name, est in presets.items():
-            p = est.fit(train).transform(test).select(
-                F.lit(name).alias("model"), F.lit(f["fold"]).alias("fold"), "group_id", "consumption", "prediction")
-            preds.append(p)
-        cells = ["group_id", "hour", "day_of_week"]
-        prof = forecast.profile_predict(test, forecast.profile_model(train, "consumption", cells), cells)
-        preds.append(prof.select(F.lit("profile").alias("model"), F.lit(f["fold"]).alias("fold"),
-                                 "group_id", "consumption", "prediction"))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    per_fold = backtest.regression_metrics(allp.withColumn("group_id", F.lit(0)), "consumption", "prediction",
-                                           ["model", "fold"])
-    summary = per_fold.groupBy("model").agg(
-        *[x for m in ("mae", "rmse", "mape", "r2") for x in (F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std"))],
-        F.count(F.lit(1)).alias("n_folds"))
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-    best = summary.agg(F.min_by("model", F.struct("mape_mean", "model")).alias("b")).first()["b"]
-    assembled.unpersist()
-    return summary.withColumn("is_best", F.col("model") == F.lit(best))
+    presets["gbt"].setParams(**(gbt or {}))
+    presets["random_forest"].setParams(**(forest or {}))
+    table = hourly_feature_table(spark, source_dir).where("consumption is not null")
+    cols = [*model_inputs(table), "group_id"]
+    filled = VectorAssembler(inputCols=cols, outputCol="features").transform(table.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols}))
+    # Iterative learners read their rows once per iteration, so they are kept in executor memory or on its disk.
+    rows = filled.select("date", F.col("group_id").cast("long").alias("group_id"), "hour", "day_of_week", "consumption", "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluate(job: tuple) -> DataFrame:
+        fold, name = job
+        train, test = rows.where(F.col("date") <= F.lit(fold["train_end"])), rows.where(F.col("date").between(F.lit(fold["test_start"]), F.lit(fold["test_end"])))
+        if name == "profile":
+            cells = ["group_id", "hour", "day_of_week"]
+            scored = forecast.profile_predict(test, forecast.profile_model(train, "consumption", cells), cells)
+        else:
+            scored = presets[name].fit(train).transform(test)
+        return scored.select(F.lit(name).alias("model"), F.lit(fold["fold"]).alias("fold"), "consumption", "prediction")
+
+    folds = backtest.expanding_folds(spark, rows, "date", k).collect()
+    with ThreadPool(k) as pool:  # the fits of different folds share the cluster
+        scored = pool.map(evaluate, [(fold, name) for name in (*presets, "profile") for fold in folds], chunksize=1)
+    measures = ["mae", "rmse", "mape", "r2"]
+    summary = (
+        backtest.regression_metrics(reduce(DataFrame.unionByName, scored), "consumption", "prediction", ["model", "fold"])
+        .groupBy("model").agg(*[x for m in measures for x in (F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std"))], F.count(F.lit(1)).alias("n_folds"))
+        .withColumn("is_best", F.row_number().over(Window.orderBy("mape_mean", "model")) == 1)  # one row per model
+    )
+    path = inputs.output_path(spark, "pooled_comparison", inputs.fingerprint(spark, source_dir, *ALL_TABLES), k, gbt, forest)
+    write_table(summary, path)
+    winner = spark.read.parquet(path).where("is_best").first()["model"]
+    if winner in presets:
+        presets[winner].fit(rows).write().overwrite().save(path + "_model")
+        write_table(spark.createDataFrame([(winner, cols)], "model string, features array<string>"), path + "_features")
+    rows.unpersist()
+    return spark.read.parquet(path)
 
 
 def save_and_load_models(spark: SparkSession, source_dir: str) -> DataFrame:

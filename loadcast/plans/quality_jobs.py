@@ -75,6 +75,11 @@ def impute_row_median(spark: SparkSession, source_dir: str, n: int = 11) -> Data
         store=lambda first: inputs.stored(spark, "row_median", source_dir, ["meter_readings", "customer_groups"], lambda: first, params=n))
 
 
+def consumption_anomalies(spark: SparkSession, source_dir: str, threshold: float = 6.0) -> DataFrame:
+    """Hours far outside a group's usual level for that hour and weekday, for checking meters and deliveries."""
+    return quality.anomalies(inputs.consumption_panel(spark, source_dir), threshold)
+
+
 def drop_sparse_rows(spark: SparkSession, source_dir: str, max_null: float = 0.5) -> DataFrame:
     """Enriched rows with a target and mostly filled cells, remaining numeric NULLs as 0."""
     return quality.drop_sparse_rows(inputs.enriched_panel(spark, source_dir), "consumption", max_null)
