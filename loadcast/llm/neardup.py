@@ -8,8 +8,10 @@ below one in a thousand. Candidates only decide which documents are compared:
 a link needs the exact overlap of the full shingle sets.
 
 Equal sets are collapsed first, so thousands of copies cost one row. Groups of
-candidates are compared inside one task each, or in pairs of blocks if they
-exceed a block, and only links of a spanning forest leave the task.
+candidates are compared inside one task each, and only links of a spanning forest
+leave the task. A group larger than a block is compared block by block together
+with a few shared members, which joins most near copies; only members outside the
+group's largest class then meet the other blocks.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ from loadcast.llm.components import components
 from loadcast.llm.storage import cut
 from loadcast.llm.text import mix64, slices, text_view, word_hashes
 
-TREES = 16
+TREES = 20
 MIN_DEPTH, MAX_DEPTH = 3, 5
 DENSE_REGION = 1000
 BLOCK_SHINGLES = 4_000_000
+HUBS = 8  # one member in so many of a block meets every block of its group
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -139,11 +142,9 @@ def linked_in_group(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def confirmed_links(documents: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) of a spanning forest over all similar pairs within each candidate group.
+    """Links (a, b) that connect all similar documents within each candidate group.
 
-    ``groups`` maps doc_id to its group. A group of more than
-    ``BLOCK_SHINGLES`` is cut into blocks, and every pair of blocks is compared
-    in a task of its own.
+    ``groups`` maps doc_id to its group.
     """
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
@@ -151,23 +152,43 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, words: int, percent
             yield pa.record_batch([part.column("root"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([s.tobytes() for s in sets], pa.binary())], names=["root", "doc_id", "n", "shingles"])
 
-    members = cut(documents.select("doc_id", "text").join(groups, "doc_id").select("root", "doc_id", "text")
-                  .mapInArrow(shingle, "root long, doc_id long, n long, shingles binary").where("n > 0"))
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(blocks, "root").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "shingles")
-    )
-
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         leader = linked_in_group([np.frombuffer(s.as_py(), dtype=np.uint64) for s in table.column("shingles")], percent)
         linked = np.flatnonzero(leader != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[leader[linked]]})
 
-    return dealt.groupBy("root", "low", "high").applyInArrow(link, "a long, b long")
+    members = cut(documents.select("doc_id", "text").join(groups, "doc_id").select("root", "doc_id", "text")
+                  .mapInArrow(shingle, "root long, doc_id long, n long, shingles binary").where("n > 0"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    hub = F.pmod(F.xxhash64(F.lit("hub"), "doc_id"), F.col("blocks") * HUBS) == 0
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = dealt.withColumn("block", F.explode(F.when(hub, every_block).otherwise(F.array("block"))))
+    links = cut(first.select("root", "block", "doc_id", "shingles").groupBy("root", "block").applyInArrow(link, "a long, b long"))
+    large = dealt.where("blocks > 1")
+    return links if large.isEmpty() else links.unionByName(
+        remaining_pairs(large, components(links)).groupBy("root", "block", "other").applyInArrow(link, "a long, b long"))
+
+
+def remaining_pairs(large: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of large groups, dealt so that all pairs outside the group's largest class meet in some task.
+
+    Each member goes to its own block, once for every block of outsiders; each
+    outsider also goes to all blocks. A group without outsiders is done.
+    """
+    known = large.join(found.withColumnRenamed("root", "class"), F.col("doc_id") == F.col("node"), "left").withColumn("class", F.coalesce("class", "doc_id"))
+    largest = known.groupBy("root", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("root").agg(F.max_by("class", F.struct("size", "class")).alias("main"))
+    outside = F.col("class") != F.col("main")
+    split = known.join(largest, "root").withColumn("outside", outside)
+    others = split.where("outside").groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("others"))
+    own = F.pmod(F.xxhash64(F.lit("other"), "doc_id"), F.col("others")).cast("int")
+    pair = lambda block, other: F.struct(block.alias("block"), other.alias("other"))
+    met = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda j: pair(F.col("block"), j))
+    sent = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: pair(i, own))
+    return split.join(others, "root").select(
+        "root", "doc_id", "shingles", F.explode(F.when(F.col("outside"), F.array_union(met, sent)).otherwise(met)).alias("at")
+    ).select("root", "at.*", "doc_id", "shingles")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
