@@ -237,11 +237,12 @@ def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5, gbt:
     One model is fitted per fold over all groups; metrics are averaged over folds
     (population deviation across folds) and the lowest mean MAPE wins, ties by
     name. A winning ensemble is fitted again on all rows and stored with its
-    feature list. ``gbt`` and ``forest`` change the ensembles' settings.
+    feature list. ``gbt`` and ``forest`` change the ensembles' settings, for
+    example to more and deeper trees in a run that may take longer.
     """
     presets = {
-        "gbt": GBTRegressor(labelCol="consumption", maxIter=200, stepSize=0.1, maxDepth=8, seed=7),
-        "random_forest": RandomForestRegressor(labelCol="consumption", numTrees=100, maxDepth=15, seed=7),
+        "gbt": GBTRegressor(labelCol="consumption", maxIter=50, stepSize=0.1, maxDepth=6, seed=7),
+        "random_forest": RandomForestRegressor(labelCol="consumption", numTrees=50, maxDepth=10, seed=7),
     }
     presets["gbt"].setParams(**(gbt or {}))
     presets["random_forest"].setParams(**(forest or {}))
