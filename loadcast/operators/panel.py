@@ -19,22 +19,22 @@ from pyspark.sql import functions as F
 from loadcast.functions.parsing import is_unparseable, parse_decimal
 
 
-def latest_feed_values(readings: DataFrame) -> DataFrame:
-    """One row per feed-hour: the value of its latest delivery.
+def latest_feed_values(readings: DataFrame, *by: str) -> DataFrame:
+    """One row per feed-hour (and value of ``by``): the value of its latest delivery.
 
     Rows equal in ``(feed_id, measured_at, loaded_at)`` are copies, so taking
     the maximum of ``(loaded_at, value)`` is deterministic whatever the row order.
     """
     parsed = readings.select(
-        "group_id", "feed_id", "measured_at", "loaded_at",
+        "group_id", "feed_id", "measured_at", *by, "loaded_at",
         parse_decimal(F.col("consumption")).alias("value"),
     )
     latest = F.max_by(F.struct("loaded_at", "value"), F.col("loaded_at"))
     return (
         parsed.repartition("group_id", "measured_at")
-        .groupBy("group_id", "feed_id", "measured_at")
+        .groupBy("group_id", "feed_id", "measured_at", *by)
         .agg(latest.alias("kept"))
-        .select("group_id", "feed_id", "measured_at",
+        .select("group_id", "feed_id", "measured_at", *by,
                 F.col("kept.loaded_at").alias("loaded_at"), F.col("kept.value").alias("value"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators import backtest, forecast
+from loadcast.operators import backtest, delivered, forecast
 from loadcast.plans import inputs
 
 
@@ -53,6 +53,11 @@ def profile_backtest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest.regression_metrics(scored, "consumption", "prediction", ["group_id"])
 
 
+def backtest_as_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How accurate the hour-of-day profile would have been at each month start, given only what had landed by then."""
+    return delivered.backtest_as_delivered(inputs.readings(spark, source_dir), inputs.consumption_panel(spark, source_dir))
+
+
 def expanding_folds(spark: SparkSession, source_dir: str, k: int = 5, min_train: int = 0) -> DataFrame:
     """Expanding-window folds over the distinct dates of the daily panel."""
     return backtest.expanding_folds(spark, inputs.daily_panel(spark, source_dir), "date", k, min_train)

@@ -33,12 +33,16 @@ def fingerprint(spark: SparkSession, source_dir: str, *tables: str) -> str:
     present = [t for t in sorted(tables) if exists(spark, table_path(source_dir, t))]
     if not present:
         return "absent"
+    return "|".join((*present, listing(spark, [table_path(source_dir, t) for t in present])))
+
+
+def listing(spark: SparkSession, paths: list[str]) -> str:
+    """Number of data files under ``paths`` and a checksum over their names, sizes and modification times."""
     files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .load([table_path(source_dir, t) for t in present])
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
     )
-    return "|".join(map(str, (*present, *files.first())))
+    return "|".join(map(str, files.first()))
 
 
 def stored(spark: SparkSession, job: str, source_dir: str, tables: list[str], build, partition_by=None,
