@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions import calendar as cal
 from loadcast.operators import aggregate, encoder, enrich, grid, prices, windows
+from loadcast.operators.backtest import positions
 from loadcast.plans import calendar_jobs, inputs
 from loadcast.sources import is_complete, read_table, write_table
 
@@ -17,8 +18,11 @@ ALL_TABLES = ["meter_readings", "customer_groups", "spot_prices", "weather_obs",
               "locations"]
 KEYS = ["group_id", "measured_at"]
 HOURLY_DIM, DAILY_DIM = 8, 12
-# Columns that are no model input: keys, the target, and those that know the row's own day or a later one.
-NOT_INPUTS = {"group_id", "year", "day", "consumption", "n_feeds", "consumption_daily", "consumption_vs_year_mean"}
+# Daily columns that are no model input: keys, the target, and those that know the row's own day or a later one.
+NOT_DAILY_INPUTS = {"group_id", "consumption", "consumption_daily", "consumption_vs_year_mean"}
+KEY_COLUMNS = {"group_id", "measured_at", "date", "day", "year"}
+CATEGORICAL = {"customer_type", "region", "season", "is_weekend", "is_holiday", "hour", "day_of_week", "month"}
+NUMBERS = ("double", "integer", "long", "float")
 
 
 def latitudes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,9 +31,9 @@ def latitudes(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.groupBy(F.col("name").alias("city_key")).agg(F.avg("lat").alias("latitude"))
 
 
-def _hourly_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = inputs.enriched_panel(spark, source_dir)
-    e = enrich.attach_dimension(e, inputs.group_dimension(spark, source_dir))
+def _hourly_build(spark: SparkSession, source_dir: str, panel: DataFrame) -> DataFrame:
+    """Hourly features of ``panel``, the panel with its weather."""
+    e = enrich.attach_dimension(panel, inputs.group_dimension(spark, source_dir))
     e = enrich.attach_hourly(e, inputs.spot(spark, source_dir))
     balance = grid.grid_daily_balance(read_table(spark, source_dir, "grid_flows"))
     zone = prices.zone_price_features(read_table(spark, source_dir, "zone_prices")).select(
@@ -49,7 +53,7 @@ def _hourly_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inputs.stored(spark, "hourly_features", source_dir, ALL_TABLES, lambda: _hourly_build(spark, source_dir))
+    return inputs.stored(spark, "hourly_features", source_dir, ALL_TABLES, lambda: _hourly_build(spark, source_dir, inputs.enriched_panel(spark, source_dir)))
 
 
 def build_hourly_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,10 +116,52 @@ def build_daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_feature_table(spark, source_dir)
 
 
-def model_inputs(table: DataFrame) -> list[str]:
-    """Numeric columns of a feature table that a model may learn from."""
-    return [f.name for f in table.schema.fields
-            if f.name not in NOT_INPUTS and f.dataType.typeName() in ("double", "integer", "long", "float")]
+def feature_leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Role of every hourly feature column, and whether it reveals current or later consumption.
+
+    The table is built a second time from a panel whose consumption differs from
+    a certain hour on, after 80 % of all hours. ``changed_rows`` counts the rows
+    up to that hour in which a column differs; only a column without any is an input.
+    """
+    def build() -> DataFrame:
+        panel, table = inputs.enriched_panel(spark, source_dir), hourly_feature_table(spark, source_dir)
+        hours = positions(panel, "measured_at")  # as many rows as the calendar has hours
+        turn = hours.join(F.broadcast(hours.agg(F.floor(F.lit(0.8) * F.count(F.lit(1))).alias("at")))).where("pos = at").select(F.col("measured_at").alias("turn"))
+        later = F.col("measured_at") >= F.col("turn")
+        altered = panel.join(F.broadcast(turn)).withColumn(
+            "consumption", F.when(later, 1 + 2 * F.abs("consumption")).otherwise(F.col("consumption"))).drop("turn")
+        past = lambda df: df.join(F.broadcast(turn)).where("measured_at <= turn").drop("turn")
+        both = past(table).alias("a").join(past(_hourly_build(spark, source_dir, altered)).alias("b"), KEYS)
+
+        def changed(field) -> Column:
+            a, b = F.col(f"a.{field.name}"), F.col(f"b.{field.name}")
+            same = a.eqNullSafe(b)
+            if field.dataType.typeName() == "double":
+                same = same | F.coalesce(F.abs(a - b) <= 1e-9 * (1 + F.greatest(F.abs(a), F.abs(b))), F.lit(False))
+            return F.lit(0).cast("long") if field.name in KEYS else F.count_if(~same)
+
+        def role(field) -> str:
+            if field.name in KEY_COLUMNS:
+                return "key"
+            if field.name == "consumption":
+                return "target"
+            return "categorical" if field.name in CATEGORICAL else "text" if field.dataType.typeName() == "string" else "numeric"
+
+        fields = table.schema.fields
+        counts = both.agg(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(role(f)).alias("role"), changed(f).alias("changed_rows")) for f in fields]).alias("columns"))
+        return counts.select(F.inline("columns")).withColumn("is_input", F.col("role").isin("categorical", "numeric") & (F.col("changed_rows") == 0))
+
+    return inputs.stored(spark, "feature_leak_audit", source_dir, ALL_TABLES, build)
+
+
+def model_inputs(spark: SparkSession, source_dir: str, grain: str = "hourly") -> list[str]:
+    """Number columns of a feature table that a model may learn from; of the hourly one, those that pass the leak audit."""
+    numbers = [f.name for f in feature_table(spark, source_dir, grain).schema.fields if f.dataType.typeName() in NUMBERS]
+    if grain == "daily":
+        return [c for c in numbers if c not in NOT_DAILY_INPUTS]
+    passed = {r["column_name"] for r in feature_leak_audit(spark, source_dir).where("is_input").collect()}
+    return [c for c in numbers if c in passed]
 
 
 def split_of_row() -> Column:
@@ -135,7 +181,7 @@ def trained_encoder(spark: SparkSession, source_dir: str, grain: str, epochs: in
     if not is_complete(spark, path + "_history"):
         table = feature_table(spark, source_dir, grain)
         train = table.withColumn("split", split_of_row()).where("split = 'train'")
-        start = encoder.start_encoder(train, model_inputs(table), HOURLY_DIM if grain == "hourly" else DAILY_DIM, seed=seed)
+        start = encoder.start_encoder(train, model_inputs(spark, source_dir, grain), HOURLY_DIM if grain == "hourly" else DAILY_DIM, seed=seed)
         rows = encoder_rows(spark, source_dir, grain, start.cols)
         model, history = encoder.fit_encoder(rows.where("split = 'train'"), start, epochs, seed=seed)
         arrays = {"centre": model.centre, "scale": model.scale, "axes": model.axes, **{f"layer_{i}": w for i, w in enumerate(model.layers)}}

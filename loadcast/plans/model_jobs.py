@@ -4,14 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from functools import reduce
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +16,6 @@ from loadcast.operators.learners import HistogramBooster, mape
 from loadcast.plans import inputs
 from loadcast.plans.backtest_jobs import profile_backtest_metrics
 from loadcast.plans.dashboard_jobs import export_lines
-from loadcast.plans.feature_jobs import ALL_TABLES, hourly_feature_table, model_inputs
 from loadcast.sources import write_table
 
 MODEL_TABLES = ["meter_readings", "customer_groups", "weather_obs"]
@@ -231,56 +225,6 @@ def publish_tuned_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def compare_pooled_models(spark: SparkSession, source_dir: str, k: int = 5, gbt: dict | None = None, forest: dict | None = None) -> DataFrame:
-    """Expanding-window cross-validation of pooled tree ensembles and the profile learner on the feature table.
-
-    One model is fitted per fold over all groups; metrics are averaged over folds
-    (population deviation across folds) and the lowest mean MAPE wins, ties by
-    name. A winning ensemble is fitted again on all rows and stored with its
-    feature list. ``gbt`` and ``forest`` change the ensembles' settings, for
-    example to more and deeper trees in a run that may take longer.
-    """
-    presets = {
-        "gbt": GBTRegressor(labelCol="consumption", maxIter=50, stepSize=0.1, maxDepth=6, seed=7),
-        "random_forest": RandomForestRegressor(labelCol="consumption", numTrees=50, maxDepth=10, seed=7),
-    }
-    presets["gbt"].setParams(**(gbt or {}))
-    presets["random_forest"].setParams(**(forest or {}))
-    table = hourly_feature_table(spark, source_dir).where("consumption is not null")
-    cols = [*model_inputs(table), "group_id"]
-    filled = VectorAssembler(inputCols=cols, outputCol="features").transform(table.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols}))
-    # Iterative learners read their rows once per iteration, so they are kept in executor memory or on its disk.
-    rows = filled.select("date", F.col("group_id").cast("long").alias("group_id"), "hour", "day_of_week", "consumption", "features").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def evaluate(job: tuple) -> DataFrame:
-        fold, name = job
-        train, test = rows.where(F.col("date") <= F.lit(fold["train_end"])), rows.where(F.col("date").between(F.lit(fold["test_start"]), F.lit(fold["test_end"])))
-        if name == "profile":
-            cells = ["group_id", "hour", "day_of_week"]
-            scored = forecast.profile_predict(test, forecast.profile_model(train, "consumption", cells), cells)
-        else:
-            scored = presets[name].fit(train).transform(test)
-        return scored.select(F.lit(name).alias("model"), F.lit(fold["fold"]).alias("fold"), "consumption", "prediction")
-
-    folds = backtest.expanding_folds(spark, rows, "date", k).collect()
-    with ThreadPool(k) as pool:  # the fits of different folds share the cluster
-        scored = pool.map(evaluate, [(fold, name) for name in (*presets, "profile") for fold in folds], chunksize=1)
-    measures = ["mae", "rmse", "mape", "r2"]
-    summary = (
-        backtest.regression_metrics(reduce(DataFrame.unionByName, scored), "consumption", "prediction", ["model", "fold"])
-        .groupBy("model").agg(*[x for m in measures for x in (F.avg(m).alias(f"{m}_mean"), F.stddev_pop(m).alias(f"{m}_std"))], F.count(F.lit(1)).alias("n_folds"))
-        .withColumn("is_best", F.row_number().over(Window.orderBy("mape_mean", "model")) == 1)  # one row per model
-    )
-    path = inputs.output_path(spark, "pooled_comparison", inputs.fingerprint(spark, source_dir, *ALL_TABLES), k, gbt, forest)
-    write_table(summary, path)
-    winner = spark.read.parquet(path).where("is_best").first()["model"]
-    if winner in presets:
-        presets[winner].fit(rows).write().overwrite().save(path + "_model")
-        write_table(spark.createDataFrame([(winner, cols)], "model string, features array<string>"), path + "_features")
-    rows.unpersist()
-    return spark.read.parquet(path)
-
-
 def save_and_load_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persist models with their feature lists and validation summary, reload, and check the reload.
 
