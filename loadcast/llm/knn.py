@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.storage import cut
+from loadcast.llm.storage import cut, small_side
 
 PIVOTS = 64
 GROUP_QUERIES = 2000
@@ -108,10 +108,13 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
 
     needs = cut(grouped.select("group", "v").groupBy("group").applyInArrow(bounds, "group int, cell int, least double"))
     slack = 1e-6 * (1 + F.abs("least"))
-    sent = placed.join(needs, "cell").where(F.col("away") >= F.col("least") - slack)
-    chunks = cut(sent.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).cast("int").alias("chunks")))
-    data = sent.join(chunks, "group").select("group", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"), "id", "v")
-    asked = grouped.join(chunks, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.col("id").alias("query_id"), F.col("v").alias("q"))
+    sent = placed.join(small_side(needs), "cell").where(F.col("away") >= F.col("least") - slack)
+    chunks = small_side(cut(sent.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).cast("int").alias("chunks"))))
+    # One key of both parts, so that the chunks of a group spread over tasks even where rows already lie together by group.
+    task = F.struct("group", "chunk").alias("task")
+    data = sent.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")).select(task, "id", "v")
+    asked = grouped.join(chunks, "group").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
+        task, F.col("id").alias("query_id"), F.col("v").alias("q"))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -130,6 +133,6 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
                 out["score"] += scores[near].astype(np.int64).tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in out.items()})
 
-    found = asked.groupBy("group", "chunk").cogroup(data.groupBy("group", "chunk")).applyInArrow(solve, "query_id long, vec_id long, score long")
+    found = asked.groupBy("task").cogroup(data.groupBy("task")).applyInArrow(solve, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
