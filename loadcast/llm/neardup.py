@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.components import components
-from loadcast.llm.storage import cut
+from loadcast.llm.storage import cut, small_side
 from loadcast.llm.text import mix64, slices, text_view, word_hashes
 
 TREES = 20
@@ -160,15 +160,20 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, words: int, percent
 
     members = cut(documents.select("doc_id", "text").join(groups, "doc_id").select("root", "doc_id", "text")
                   .mapInArrow(shingle, "root long, doc_id long, n long, shingles binary").where("n > 0"))
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = (
+        members.join(small_side(cut(blocks)), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    )
     hub = F.pmod(F.xxhash64(F.lit("hub"), "doc_id"), F.col("blocks") * HUBS) == 0
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = dealt.withColumn("block", F.explode(F.when(hub, every_block).otherwise(F.array("block"))))
-    links = cut(first.select("root", "block", "doc_id", "shingles").groupBy("root", "block").applyInArrow(link, "a long, b long"))
+    # One key of both parts, so that the blocks of a group spread over tasks even where rows already lie together by root.
+    task = F.struct("root", "block").alias("task")
+    links = cut(first.select(task, "doc_id", "shingles").groupBy("task").applyInArrow(link, "a long, b long"))
     large = dealt.where("blocks > 1")
     return links if large.isEmpty() else links.unionByName(
-        remaining_pairs(large, components(links)).groupBy("root", "block", "other").applyInArrow(link, "a long, b long"))
+        remaining_pairs(large, components(links)).groupBy("task").applyInArrow(link, "a long, b long"))
 
 
 def remaining_pairs(large: DataFrame, found: DataFrame) -> DataFrame:
@@ -180,15 +185,15 @@ def remaining_pairs(large: DataFrame, found: DataFrame) -> DataFrame:
     known = large.join(found.withColumnRenamed("root", "class"), F.col("doc_id") == F.col("node"), "left").withColumn("class", F.coalesce("class", "doc_id"))
     largest = known.groupBy("root", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("root").agg(F.max_by("class", F.struct("size", "class")).alias("main"))
     outside = F.col("class") != F.col("main")
-    split = known.join(largest, "root").withColumn("outside", outside)
+    split = known.join(small_side(cut(largest)), "root").withColumn("outside", outside)
     others = split.where("outside").groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("others"))
     own = F.pmod(F.xxhash64(F.lit("other"), "doc_id"), F.col("others")).cast("int")
     pair = lambda block, other: F.struct(block.alias("block"), other.alias("other"))
     met = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda j: pair(F.col("block"), j))
     sent = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: pair(i, own))
-    return split.join(others, "root").select(
+    return split.join(small_side(cut(others)), "root").select(
         "root", "doc_id", "shingles", F.explode(F.when(F.col("outside"), F.array_union(met, sent)).otherwise(met)).alias("at")
-    ).select("root", "at.*", "doc_id", "shingles")
+    ).select(F.struct("root", "at").alias("task"), "doc_id", "shingles")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
