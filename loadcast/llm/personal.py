@@ -5,8 +5,8 @@ pattern. Such a value is an entity to protect, and so are words that reveal it:
 the corpus shows how strongly a nearby term points to an entity, by their
 pointwise mutual information as a share of the entity's own information content.
 A term at 1 occurs with that entity only. Terms over the disclosure limit are
-reported where they stand next to the entity; they can then be removed or
-generalised along with it.
+reported wherever they stand, also in documents without the entity; they can
+then be removed or generalised along with it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ SUPPORT = 3  # different surroundings that must show a term with an entity
 DISCLOSURE = 0.9
 TERM_BLOCK = 1_000_000
 TERM = re.compile(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]{3,}")
+WORD = re.compile(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 # Everything in ASCII but letters separates terms.
 SEPARATORS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -87,38 +88,84 @@ def surroundings(text: str, spans: list[Span]) -> list[dict]:
     return out
 
 
-def documents_with_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of the given terms occurs (columns term, documents).
+def uncovered(terms: list[Span], spans: list[Span]) -> list[Span]:
+    """Terms that don't lie wholly inside one of the other spans."""
+    ordered = sorted(spans, key=lambda s: s[1])
+    out, reach, i = [], 0, 0
+    for term in sorted(terms, key=lambda t: t[1]):
+        while i < len(ordered) and ordered[i][1] <= term[1]:
+            reach = max(reach, ordered[i][2])
+            i += 1
+        if term[2] > reach:
+            out.append(term)
+    return out
 
-    The term list goes to the tasks in blocks of at most about ``TERM_BLOCK``
-    terms, one pass over the texts per block.
-    """
+
+def term_blocks(terms: DataFrame) -> Iterator[np.ndarray]:
+    """The column ``term`` in sorted blocks of at most about ``TERM_BLOCK`` terms, for one pass over the texts each."""
     blocks = -(-terms.count() // TERM_BLOCK)
+    for k in range(blocks):
+        yield np.sort(terms.where(F.pmod("term", F.lit(blocks)) == k).toPandas()["term"].to_numpy(dtype=np.int64))
 
+
+def occurrences(batches: Iterator[pa.RecordBatch], block: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every place of a block's terms, by slice of rows: the slice, and each place's row, word number in the row and term number."""
+    maybe = np.zeros(1 << 24, dtype=bool)
+    maybe[block.view(np.uint64) >> np.uint64(40)] = True
+    for part in (p for b in batches for p in slices(b, "text")):
+        hashes, rows = word_hashes(*text_view(part.column("text")), SEPARATORS)
+        near = np.flatnonzero(maybe[hashes >> np.uint64(40)])
+        found = hashes[near].view(np.int64)
+        at = np.minimum(np.searchsorted(block, found), len(block) - 1)
+        same = block[at] == found
+        row = np.searchsorted(rows, near[same], side="right") - 1
+        yield part, row, near[same] - rows[row], at[same]
+
+
+def documents_with_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many documents each of the given terms occurs (columns term, documents)."""
     def count(block: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(len(block), dtype=np.int64)
-            maybe = np.zeros(1 << 24, dtype=bool)
-            maybe[block.view(np.uint64) >> np.uint64(40)] = True
-            for part in (p for b in batches for p in slices(b, "text")):
-                hashes, rows = word_hashes(*text_view(part.column("text")), SEPARATORS)
-                near = np.flatnonzero(maybe[hashes >> np.uint64(40)])
-                found = hashes[near].view(np.int64)
-                at = np.minimum(np.searchsorted(block, found), len(block) - 1)
-                same = block[at] == found
-                row = np.searchsorted(rows, near[same], side="right")
-                totals += np.bincount(np.unique(row * len(block) + at[same]) % len(block), minlength=len(block))
+            for _, row, _, at in occurrences(batches, block):
+                totals += np.bincount(np.unique(row * len(block) + at) % len(block), minlength=len(block))
             seen = np.flatnonzero(totals)
             yield pa.record_batch([pa.array(block[seen]), pa.array(totals[seen])], names=["term", "documents"])
         return run
 
     found = documents.sparkSession.createDataFrame([], "term long, documents long")
-    for k in range(blocks):
-        block = terms.where(F.pmod("term", F.lit(blocks)) == k).toPandas()["term"].to_numpy(dtype=np.int64)
-        found = found.unionByName(documents.select("text").mapInArrow(count(np.sort(block)), "term long, documents long"))
+    for block in term_blocks(terms):
+        found = found.unionByName(documents.select("text").mapInArrow(count(block), "term long, documents long"))
     return found.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
+def places_of_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Start and end of every occurrence of the given terms (columns of, key, terms), for the documents that hold any.
+
+    ``of`` and ``key`` are the columns doc_id and text_key of ``documents``;
+    repeated rows give one.
+    """
+    schema = "of long, key long, terms array<struct<start: int, end: int>>"
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+    def locate(block: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, row, word, _ in occurrences(batches, block):
+                held, first = np.unique(row, return_index=True)
+                spans = []
+                for r, numbers in zip(held.tolist(), np.split(word, first[1:])):
+                    wanted = set(numbers.tolist())
+                    spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(part.column("text")[r].as_py())) if i in wanted])
+                yield pa.record_batch([part.column("doc_id").take(pa.array(held)), part.column("text_key").take(pa.array(held)), pa.array(spans, places)],
+                                      names=["of", "key", "terms"])
+        return run
+
+    found = documents.sparkSession.createDataFrame([], schema)
+    for block in term_blocks(terms):
+        found = found.unionByName(documents.select("doc_id", "text_key", "text").mapInArrow(locate(block), schema))
+    return found.groupBy("of", "key").agg(F.flatten(F.collect_set("terms")).alias("terms"))
+
+
 def revealing_terms(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of entity and term whose disclosure reaches the limit, with that share (columns entity, term, disclosure).
 
@@ -146,8 +193,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data in every text: counts per known format, a digest of those spans, and all spans.
 
     Positions are code points with an exclusive end. A null text counts as
-    empty. Terms that reveal an entity are added as spans of kind ``term``.
-    Repeated rows give equal results and count as one document in the corpus
+    empty. Terms that reveal an entity are added as spans of kind ``term`` at
+    every place in every text, unless a known format covers the place. Repeated rows give equal results and count as one document in the corpus
     statistics of entities.
     """
     schema = ("doc_id long, text_key long, base string, near array<struct<entity: string, around: long, term: long, start: int, end: int>>")
@@ -164,12 +211,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(base, pa.string()), pa.array(around, near)],
                                   names=["doc_id", "text_key", "base", "near"])
 
-    described = cut(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema))
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    described = cut(keyed.mapInArrow(run, schema))
     mentions = described.where(F.size("near") > 0).select("doc_id", "text_key", F.inline("near"))
-    added = (
-        mentions.join(revealing_terms(documents, mentions), ["entity", "term"])
-        .groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("terms"))
-    )
+    added = places_of_terms(keyed, cut(revealing_terms(documents, mentions).select("term").distinct()))
 
     @F.arrow_udf("struct<n_email: long, n_ip: long, n_card: long, n_phone: long, base_sha256: string, spans: string>")
     def report(base: pa.Array, terms: pa.Array) -> pa.Array:
@@ -178,8 +223,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             counts = Counter(s.split(":")[0] for s in listed.split(",") if s)
             every = listed
             if extra:
-                spans = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in listed.split(","))]
-                every = joined(spans + [("term", t["start"], t["end"]) for t in extra], KINDS)
+                spans = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in listed.split(",") if s)]
+                every = joined(spans + uncovered([("term", t["start"], t["end"]) for t in extra], spans), KINDS)
             rows.append({**{f"n_{k}": counts[k] for k in KINDS[:4]}, "base_sha256": digest(listed), "spans": every})
         return pa.array(rows, pa.struct([*((f"n_{k}", pa.int64()) for k in KINDS[:4]), ("base_sha256", pa.string()), ("spans", pa.string())]))
 

@@ -113,3 +113,18 @@ def test_personal_data(spark):
     assert out[10].spans == "term:12:17,email:29:39"
     assert redact(texts[10], out[10].spans) == "aaaa common [TERM] wrote from [EMAIL] today kkkkk common"
     assert personal.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_revealing_terms_are_found_everywhere(spark):
+    # A made-up nickname: near its address in forty documents, far from it in one, and without it in another.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = {i: f"{letters[i % 26] * (4 + i // 26)} common Zorro wrote from zed@ex.org today" for i in range(40)}
+    texts[40] = "é ZORRO came. " + "common people wrote today " * 40 + "to zed@ex.org and zorro@ex.org"
+    texts[41] = "é common zorro, Zorro and Zorros"
+    texts |= {i: "common people wrote today from here" for i in range(50, 2000)}
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], DOCUMENT)
+    out = {r.doc_id: r.spans for r in personal.find_personal_data(docs.union(docs.where("doc_id = 41"))).collect()}
+    assert out[0] == "term:12:17,email:29:39"
+    assert out[40].startswith("term:2:7,email:") and out[40].count("term") == 1
+    assert out[41] == "term:9:14,term:16:21"
+    assert out[50] == ""
