@@ -8,6 +8,7 @@ ranks are. An n-gram that a language's profile lacks counts as far as possible.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,10 @@ from loadcast.llm.text import slices
 
 PROFILE = 300
 UNKNOWN = "und"
+TAIL = 0.01  # share of a language's own texts in its low tail
+ENOUGH = 20  # different texts from which a tail can be read
+LEAST = 0.05  # no text passes with a lower score, however short
+SLACK = 1.5  # room below the tail, in distances between tail and median
 _CHAR_BITS = np.int64(18)  # letters end below U+40000
 
 _LETTERS: list[np.ndarray] = []
@@ -84,9 +89,12 @@ class Profiles:
 
     def closest(self, text: str | None) -> tuple[str, float]:
         """Language with the smallest out-of-place distance and 1 minus that distance over the largest possible one."""
-        codes = letter_codes(text) if text else np.zeros(0, np.int64)
+        return self.match(letter_codes(text or ""))[:2]
+
+    def match(self, codes: np.ndarray) -> tuple[str, float, int]:
+        """Closest language and score of letter codes, and the size class of the text: the bit length of its number of different n-grams."""
         if not codes.any() or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         values, counts = np.unique(grams(codes), return_counts=True)
         top = values[np.argsort(-counts, kind="stable")[: self.size]]
         at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
@@ -94,7 +102,7 @@ class Profiles:
         own = np.arange(len(top))
         apart = np.abs(self.ranks[at[known]] - own[known, None]).sum(axis=0) + self.size * int((~known).sum())
         best = int(apart.argmin())
-        return self.languages[best], float(1 - apart[best] / (self.size * len(top)))
+        return self.languages[best], float(1 - apart[best] / (self.size * len(top))), len(values).bit_length()
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE) -> Profiles:
@@ -144,12 +152,58 @@ def identify_languages(documents: DataFrame, size: int = PROFILE) -> DataFrame:
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
-def keep_identified(documents: DataFrame, size: int = PROFILE, min_score: float = 0.05) -> DataFrame:
+def score_limits(labelled: DataFrame, profiles: Profiles) -> np.ndarray:
+    """Least score of a text in each language (rows) and size class (columns), from the scores of labelled texts.
+
+    Every text is scored whole and by its first 16, 32, 64 ... letters, so that
+    short texts have a limit too; equal texts count once. The limit lies below
+    the low tail of the scores, by ``SLACK`` times the distance from the tail to
+    their median. A class with too few texts takes the limit of the next smaller
+    one, and a language without any takes the lowest of the others.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            seen = set()
+            for text in part.column("text").to_pylist():
+                codes = letter_codes(text)
+                for n in [*(2**k for k in range(4, 13) if 2**k < len(codes)), len(codes)]:
+                    lang, score, size = profiles.match(codes[:n])
+                    if lang != UNKNOWN:
+                        key = hashlib.blake2b(codes[:n].tobytes(), digest_size=8).digest()
+                        seen.add((int.from_bytes(key, "big", signed=True), lang, size, int(score * 1000)))
+            columns = list(zip(*seen)) or [()] * 4
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()))], names=["key", "lang", "size", "score"])
+
+    usable = labelled.where("text is not null and lang is not null").select("text")
+    scores = usable.mapInArrow(run, "key long, lang string, size int, score int").distinct().groupBy("lang", "size", "score").count().toPandas()
+    limits = np.full((len(profiles.languages), 64), np.nan)
+    for (lang, size), rows in scores.sort_values("score").groupby(["lang", "size"]):
+        below = rows["count"].cumsum().to_numpy()
+        if below[-1] >= ENOUGH:
+            low, middle = rows["score"].to_numpy()[np.searchsorted(below, [TAIL * below[-1], below[-1] / 2])] / 1000
+            limits[profiles.languages.index(lang), size] = low - SLACK * (middle - low)
+    for size in range(1, 64):
+        limits[:, size] = np.where(np.isnan(limits[:, size]), limits[:, size - 1], limits[:, size])
+    lowest = np.nan_to_num(np.where(np.isnan(limits), np.inf, limits).min(axis=0, initial=np.inf), posinf=0.0)
+    return np.maximum(np.where(np.isnan(limits), lowest, limits), LEAST)
+
+
+def keep_identified(documents: DataFrame, size: int = PROFILE) -> DataFrame:
     """Documents whose language is recognised, with all their columns.
 
-    Texts without letters go, and so do those that resemble no learned language
-    (a score below ``min_score``).
+    Texts without letters go, and so do those that resemble no learned language:
+    they score lower than texts of their size in the closest language do. A text
+    of a few words may be too short to tell, and then stays.
     """
-    profiles = learn_profiles(documents.where(~F.coalesce(in_test_fold(), F.lit(False))), size)
-    found = predicted(profiles)
-    return documents.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score)) if profiles.languages else documents
+    labelled = documents.where(~F.coalesce(in_test_fold(), F.lit(False)))
+    profiles = learn_profiles(labelled, size)
+    if not profiles.languages:
+        return documents
+    limits = score_limits(labelled, profiles)
+
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        found = [profiles.match(letter_codes(t.as_py() or "")) for t in texts]
+        return pa.array([lang != UNKNOWN and score >= limits[profiles.languages.index(lang), n] for lang, score, n in found], pa.bool_())
+
+    return documents.where(recognised("text"))

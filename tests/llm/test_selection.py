@@ -93,3 +93,18 @@ def test_languages_are_recognised_on_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {r.doc_id for r in keep_identified(docs).collect()} == {None, *range(300)}
     assert {r.lang_pred for r in identify_languages(spark.createDataFrame(odd[:1], DOCUMENT)).collect()} == {"und"}
+
+
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rng = random.Random(4)
+    # Made-up texts: words drawn from a few sentences per language, and letters in random order.
+    learned = {
+        "en": "all human beings are born free and equal in dignity and rights they are endowed with reason and conscience and should act towards one another in a spirit of brotherhood everyone has the right to life liberty and security of person",
+        "de": "alle menschen sind frei und gleich an würde und rechten geboren sie sind mit vernunft und gewissen begabt und sollen einander im geist der brüderlichkeit begegnen jeder hat das recht auf leben freiheit und sicherheit der person",
+    }
+    finnish = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja omatunto ja heidän on toimittava toisiaan kohtaan veljeyden hengessä"
+    rows = [(i, " ".join(rng.choices(learned[lang].split(), k=rng.randint(20, 200))), lang, None, 0) for i in range(300) for lang in [rng.choice(["en", "de"])]]
+    odd = [(300, finnish, None, None, 0), (301, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)), "en", None, 0),
+           (302, "everyone has the right to life " * 50, None, None, 0)]
+    kept = {r.doc_id for r in keep_identified(spark.createDataFrame(rows + odd, DOCUMENT)).collect()}
+    assert kept == {*range(300), 302}
