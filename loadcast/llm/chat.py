@@ -61,7 +61,8 @@ def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     """One row per text segment: conv_id, place, kind, segment, loss and state.
 
     Turns are ordered by number, then role and text; a null comes first. A null
-    role or text counts as empty. ``kind`` is open, text or close. ``state`` is
+    role or text counts as empty. Turns without a conv_id belong to no
+    conversation and are left out. ``kind`` is open, text or close. ``state`` is
     the state after the turn, ``broken`` from the first turn out of order;
     those turns are formatted all the same. Equal repeated rows are turns of
     their own.
