@@ -4,7 +4,7 @@ Known formats are matched by pattern. Beyond them, a window slides over every
 long unbroken string. Its Shannon entropy follows from character counts that
 change by one character in and one out per step, and the limit depends on the
 character class of the window: random hexadecimal text has less entropy than
-random letters and digits. An allow-list suppresses strings that look random but
+random letters and digits, and letters alone must exceed what long words reach. An allow-list suppresses strings that look random but
 are public by nature.
 """
 
@@ -27,15 +27,19 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Least entropy in bits per character for a window of each class; digits alone are never reported.
-LIMITS = {"hex": 3.0, "mixed": 3.6}
-# UUIDs, digests with their algorithm's name, and paths made of plain words.
+# Without digits, "cased" windows mix capitals and small letters as no name does, and "letters" are all others of letters only.
+LIMITS = {"hex": 3.0, "mixed": 3.6, "cased": 3.6, "letters": 4.0}
+CASED = 6  # least number of both capitals and small letters
+# UUIDs, digests with their algorithm's name, and the alphabet.
 ALLOWED = tuple(map(re.compile, (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(sha1|sha256|sha384|sha512|md5)[-=_].+",
-    r"([A-Za-z]+|[0-9]{1,4})([-/_=+]+([A-Za-z]+|[0-9]{1,4}))*[-/_=+]*",
+    r"(?i:abcdefghijklmnopqrstuvwxyz)+",
 )))
+# Paths made of plain words and short numbers; only their windows without digits are judged.
+PATH = re.compile(r"([A-Za-z]+|[0-9]{1,4})([-/_=+]+([A-Za-z]+|[0-9]{1,4}))*[-/_=+]*")
 
 
 def known_secrets(text: str) -> list[Span]:
@@ -49,11 +53,21 @@ def known_secrets(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
 
 
+def window_class(digits: int, capitals: int, small: int, beyond_hex: int) -> str | None:
+    """Class of a window by its character counts; None if it is never reported."""
+    if digits:
+        return None if digits == WINDOW else "mixed" if beyond_hex else "hex"
+    if min(capitals, small) >= CASED:
+        return "cased"
+    return "letters" if capitals + small == WINDOW else None
+
+
 def random_runs(candidate: str) -> list[tuple[int, int]]:
     """Parts of a string whose windows reach the entropy limit of their class, overlapping windows joined."""
     weight = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
     counts: Counter[str] = Counter()
-    total, digits, beyond_hex = 0.0, 0, 0
+    total, digits, capitals, small, beyond_hex = 0.0, 0, 0, 0, 0
+    path = PATH.fullmatch(candidate)
     runs: list[tuple[int, int]] = []
     for end, char in enumerate(candidate, 1):
         for c, step in ((candidate[end - WINDOW - 1] if end > WINDOW else "", -1), (char, 1)):
@@ -61,10 +75,13 @@ def random_runs(candidate: str) -> list[tuple[int, int]]:
                 total += weight[counts[c] + step] - weight[counts[c]]
                 counts[c] += step
                 digits += step * c.isdigit()
+                capitals += step * c.isupper()
+                small += step * c.islower()
                 beyond_hex += step * (c not in "0123456789abcdefABCDEF")
-        if end < WINDOW or digits in (0, WINDOW):
+        if end < WINDOW or path and digits:
             continue
-        if math.log2(WINDOW) - total / WINDOW >= LIMITS["mixed" if beyond_hex else "hex"]:
+        kind = window_class(digits, capitals, small, beyond_hex)
+        if kind and math.log2(WINDOW) - total / WINDOW >= LIMITS[kind]:
             start = end - WINDOW
             if runs and start <= runs[-1][1]:
                 runs[-1] = (runs[-1][0], end)

@@ -78,6 +78,14 @@ def test_secrets(spark):
     assert redact(texts[3], out[3].spans) == "x" * 100_000 + " [RANDOM]"
 
 
+def test_keys_of_letters_only():
+    # Made-up keys, one of them with the signs of base64, next to long words, names and paths.
+    for key in ("qXvRtLmZKpYwNbGcHdJs", "QmFz+ZUdHc/KlMxopQrstVbY", "wqzjxkvbpmhtfgcyrnld"):
+        assert secrets.random_strings(f"key {key} end") == [("random", 4, 4 + len(key))], key
+    plain = "Donaudampfschifffahrtsgesellschaft getUserAccountInformation src/main/java/com/example/Loader abcdefghijklmnopqrstuvwxyz 2024/reports/quarterly/summary"
+    assert secrets.random_strings(plain) == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
