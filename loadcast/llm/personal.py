@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.spans import Span, digest, joined
+from loadcast.llm.spans import Span, digest, joined, redact
 from loadcast.llm.storage import cut
 from loadcast.llm.text import slices, text_view, word_hashes
 
@@ -194,9 +194,32 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Positions are code points with an exclusive end. A null text counts as
     empty. Terms that reveal an entity are added as spans of kind ``term`` at
-    every place in every text, unless a known format covers the place. Repeated rows give equal results and count as one document in the corpus
-    statistics of entities.
+    every place in every text, unless a known format covers the place. Repeated
+    rows give equal results and count as one document in the corpus statistics
+    of entities.
     """
+    return keyed_spans(documents).drop("text_key")
+
+
+def without_personal_data(documents: DataFrame, remove: bool = False) -> DataFrame:
+    """Every document with all its columns, and its personal data and revealing terms generalised to their kind or removed."""
+    @F.arrow_udf("string")
+    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([redact(t.as_py(), s.as_py(), remove) for t, s in zip(texts, spans)], pa.string())
+
+    found = (
+        keyed_spans(documents).where("spans != ''").select(F.col("doc_id").alias("of"), F.col("text_key").alias("key"), "spans")
+        .dropDuplicates(["of", "key"])
+    )
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    return (
+        rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left")
+        .select(F.col("row").withField("text", cleaned("row.text", "spans")).alias("row")).select("row.*")
+    )
+
+
+def keyed_spans(documents: DataFrame) -> DataFrame:
+    """The columns of ``find_personal_data`` and text_key, a hash of the text."""
     schema = ("doc_id long, text_key long, base string, near array<struct<entity: string, around: long, term: long, start: int, end: int>>")
     near = pa.list_(pa.struct([("entity", pa.string()), ("around", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -231,5 +254,5 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return (
         described.select("doc_id", "text_key", "base")
         .join(added, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left")
-        .select("doc_id", report("base", "terms").alias("r")).select("doc_id", "r.*")
+        .select("doc_id", "text_key", report("base", "terms").alias("r")).select("doc_id", "text_key", "r.*")
     )

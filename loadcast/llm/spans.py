@@ -17,13 +17,13 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def redact(text: str | None, spans: str) -> str | None:
-    """Replace every listed span by its kind in brackets; overlapping spans become one, named by the first."""
+def redact(text: str | None, spans: str | None, remove: bool = False) -> str | None:
+    """Replace every listed span by its kind in brackets, or remove it; overlapping spans become one, named by the first."""
     if text is None or not spans:
         return text
     out, done = [], 0
     for kind, start, end in (s.split(":") for s in spans.split(",")):
         if int(start) >= done:
-            out += [text[done : int(start)], f"[{kind.upper()}]"]
+            out += [text[done : int(start)], "" if remove else f"[{kind.upper()}]"]
         done = max(done, int(end))
     return "".join(out) + text[done:]

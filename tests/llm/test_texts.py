@@ -136,3 +136,17 @@ def test_revealing_terms_are_found_everywhere(spark):
     assert out[40].startswith("term:2:7,email:") and out[40].count("term") == 1
     assert out[41] == "term:9:14,term:16:21"
     assert out[50] == ""
+
+
+def test_documents_without_personal_data(spark):
+    # Made-up people, as in the tests above; one row is there twice.
+    texts = {i: f"{'abcdefghij'[i] * 4} common Zorro wrote from zed@ex.org today" for i in range(6)}
+    texts |= {6: "é Zorro left", 7: None, 8: ""} | {i: "common people wrote today from here" for i in range(10, 600)}
+    docs = spark.createDataFrame([(i, t, "en", "s", i) for i, t in texts.items()] + [(None, "call +49 (30) 1234-5678 now", None, None, 0), (6, texts[6], "en", "s", 6)], DOCUMENT)
+    general, removed = personal.without_personal_data(docs), personal.without_personal_data(docs, remove=True)
+    assert general.columns == docs.columns and general.count() == docs.count()
+    out = {r.doc_id: r for r in general.collect()}
+    assert out[0].text == "aaaa common [TERM] wrote from [EMAIL] today" and out[6].text == "é [TERM] left"
+    assert out[None].text == "call [PHONE] now" and (out[7].text, out[8].text) == (None, "") and out[10] == (10, texts[10], "en", "s", 10)
+    out = {r.doc_id: r.text for r in removed.collect()}
+    assert out[0] == "aaaa common  wrote from  today" and out[6] == "é  left" and out[None] == "call  now"
