@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.llm.decontaminate import find_passages
+from loadcast.llm.divergence import source_divergence
+from loadcast.llm.filter_audit import filter_interactions
+from loadcast.llm.jaccard import ngram_jaccard_join
 from loadcast.llm.knn import integer_vectors, top_k
 from loadcast.llm.language import identify_languages
 from loadcast.llm.mixing import mix_report
@@ -67,3 +70,18 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, and the terms that reveal it."""
     return find_personal_data(table(spark, source_dir, "documents"))
+
+
+def document_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 90 % of their three-word shingles."""
+    return ngram_jaccard_join(table(spark, source_dir, "documents"), words=3, percent=90)
+
+
+def vocabulary_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far apart the vocabularies of a language's sources are, and the terms that set each source apart."""
+    return source_divergence(table(spark, source_dir, "documents"))
+
+
+def filter_chain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quality filter removes from each source in every order of the filters."""
+    return filter_interactions(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
