@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.storage import cut
 
+BROADCAST_LINKS = 500_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """Smallest member (``root``) of the component of every ``node`` in ``links`` (columns a, b).
@@ -15,7 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     first for larger neighbours, then for smaller ones, until only stars around
     the smallest members remain. The number of passes grows with the logarithm
     of a component's length. Links with a null end and self-links are ignored.
-    A node that many links name is pre-aggregated before each shuffle.
+    A node that many links name is pre-aggregated before each shuffle. Up to
+    ``BROADCAST_LINKS`` links, the one row per node that the links are joined with
+    goes to all tasks, so that the links of such a node stay spread.
     """
     edges = cut(
         links.where(F.col("a") != F.col("b"))
@@ -23,12 +27,13 @@ def components(links: DataFrame) -> DataFrame:
     state, previous = _state(edges), None
     while state != previous:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        lowest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
+        few = F.broadcast if state[0] <= BROADCAST_LINKS else lambda df: df
+        lowest = few(both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root")))
         outer = (
             both.where(F.col("low") > F.col("high")).join(lowest, "high")
             .select(F.col("low").alias("high"), F.col("root").alias("low")).distinct()
         )
-        nearest = outer.groupBy("high").agg(F.min("low").alias("root"))
+        nearest = few(outer.groupBy("high").agg(F.min("low").alias("root")))
         inner = (
             outer.join(nearest, "high").where(F.col("low") > F.col("root"))
             .select(F.col("low").alias("high"), F.col("root").alias("low"))

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,41 +48,56 @@ def collapsed_texts(documents: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """Sums over collapsed texts (columns lang, source, term, n).
+    """How often the texts of each source have each common term of their lang (columns lang, source, term, n).
 
-    ``n`` is how often a source's texts have the term. Rows without a source give
-    the number of documents of the lang that have it, and rows with an empty term
-    the number of documents of a source.
+    Common terms occur in at least ``MIN_DOCUMENTS`` documents of the lang. Rows
+    with an empty term give the number of documents of a source. Tasks send one
+    row per lang and term, with the counts of all sources in it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[str, str | None], Counter[bytes]] = {}
-
-        def stored() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counts in totals.items():
-                size = len(counts)
-                yield pa.record_batch([pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
-                                       pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())],
-                                      names=["lang", "source", "term", "n"])
-            totals.clear()
-
+        documents: dict[str, Counter[bytes]] = {}
+        occurrences: dict[str, dict[str, Counter[bytes]]] = {}
         for batch in batches:
             for lang, text, held in zip(*(batch.column(c) for c in ("lang", "text", "held"))):
                 lang, held = lang.as_py(), held.as_py()
                 terms = TERM.findall(text.as_py().encode().lower())
-                sources = [(None, set(terms), sum(h["n"] for h in held)), *((h["source"], terms, h["n"]) for h in held)]
-                for source, found, copies in sources:
-                    known = totals.setdefault((lang, source), Counter())
-                    if copies == 1:
-                        known.update(found)
-                    else:
-                        for term, n in Counter(found).items():
-                            known[term] += n * copies
-                    known[b""] += copies
-            if sum(map(len, totals.values())) > BUFFERED_TERMS:
-                yield from stored()
-        yield from stored()
-
-    return texts.mapInArrow(run, "lang string, source string, term string, n long").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+                sources = occurrences.setdefault(lang, {})
+                add(documents.setdefault(lang, Counter()), set(terms), sum(h["n"] for h in held))
+                for h in held:
+                    add(sources.setdefault(h["source"], Counter()), terms, h["n"])
+            if sum(map(len, documents.values())) > BUFFERED_TERMS:
+                yield from (term_rows(lang, documents.pop(lang), occurrences.pop(lang)) for lang in list(documents))
+        yield from (term_rows(lang, documents[lang], occurrences[lang]) for lang in documents)
+
+    counts = texts.mapInArrow(run, "lang string, term string, documents long, held array<struct<source: string, n: long>>").repartition("lang", "term")
+    common = F.sum("documents").over(Window.partitionBy("lang", "term")) >= MIN_DOCUMENTS
+    return (
+        counts.withColumn("common", common).where("common or term = ''").select("lang", "term", F.inline("held"))
+        .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    )
+
+
+def add(counts: Counter[bytes], terms: list[bytes] | set[bytes], copies: int) -> None:
+    """Count the terms of a text that occurs ``copies`` times, and the text itself under the empty term."""
+    if copies == 1:
+        counts.update(terms)
+    else:
+        for term, n in Counter(terms).items():
+            counts[term] += n * copies
+    counts[b""] += copies
+
+
+def term_rows(lang: str, documents: Counter[bytes], sources: dict[str, Counter[bytes]]) -> pa.RecordBatch:
+    """One row per term with its number of documents and its count in each source."""
+    place = {term: i for i, term in enumerate(documents)}
+    at = np.concatenate([np.fromiter(map(place.__getitem__, counts), np.int64, len(counts)) for counts in sources.values()])
+    n = np.concatenate([np.fromiter(counts.values(), np.int64, len(counts)) for counts in sources.values()])
+    order = np.argsort(at, kind="stable")
+    name = np.repeat(np.arange(len(sources)), [len(counts) for counts in sources.values()])[order]
+    held = pa.StructArray.from_arrays([pa.array(sources.keys(), pa.string()).take(pa.array(name)), pa.array(n[order])], ["source", "n"])
+    ends = np.append(0, np.cumsum(np.bincount(at, minlength=len(place))))
+    return pa.record_batch([pa.array([lang] * len(place), pa.string()), pa.array(place, pa.binary()).cast(pa.string()), pa.array(documents.values(), pa.int64()),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held)], names=["lang", "term", "documents", "held"])
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -128,13 +144,12 @@ def source_divergence(documents: DataFrame) -> DataFrame:
     no part. A lang without kept terms has value 0 for its pairs.
     """
     counts = cut(term_counts(collapsed_texts(documents)))
-    kept = counts.where("source is null and term != ''").where(F.col("n") >= MIN_DOCUMENTS).select("lang", "term")
-    used = cut(counts.where("source is not null and term != ''").join(kept, ["lang", "term"]))
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"))
+    used = counts.where("term != ''")
+    sizes = used.groupBy("lang").agg(F.countDistinct("term").alias("kept"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("terms"))
     zero = F.lit(0).cast("long")
     groups = cut(
-        counts.where("source is not null and term = ''").select("lang", "source").join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
+        counts.where("term = ''").select("lang", "source").join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
         .select("lang", "source", *(F.coalesce(c, zero).alias(c) for c in ("kept", "total", "terms")))
         .withColumn("unused", share(zero, F.col("total"), F.col("kept"))))
     used = used.join(groups, ["lang", "source"]).select("lang", "source", "term", "n", "unused", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"))

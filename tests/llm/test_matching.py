@@ -43,6 +43,13 @@ def test_components_match_union_find(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("limit", [0, 500_000])
+def test_components_of_a_star(spark, monkeypatch, limit):
+    monkeypatch.setattr("loadcast.llm.components.BROADCAST_LINKS", limit)
+    star = spark.range(100_000).selectExpr("50000 as a", "id as b")
+    assert [tuple(r) for r in components(star).groupBy("root").count().collect()] == [(0, 99_999)]
+
+
 @pytest.mark.parametrize("block", [neardup.BLOCK_SHINGLES, 2000])
 def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK_SHINGLES", block)
