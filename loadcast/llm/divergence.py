@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.storage import cut
+from loadcast.llm.storage import cut, small_side
 
 # Everything in ASCII but letters separates terms; all bytes of other characters lie above ASCII.
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
@@ -148,10 +148,10 @@ def source_divergence(documents: DataFrame) -> DataFrame:
     sizes = used.groupBy("lang").agg(F.countDistinct("term").alias("kept"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("terms"))
     zero = F.lit(0).cast("long")
-    groups = cut(
+    groups = small_side(cut(
         counts.where("term = ''").select("lang", "source").join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
         .select("lang", "source", *(F.coalesce(c, zero).alias(c) for c in ("kept", "total", "terms")))
-        .withColumn("unused", share(zero, F.col("total"), F.col("kept"))))
+        .withColumn("unused", share(zero, F.col("total"), F.col("kept")))))
     used = used.join(groups, ["lang", "source"]).select("lang", "source", "term", "n", "unused", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"))
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("kept").alias("kept"))

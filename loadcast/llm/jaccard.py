@@ -168,8 +168,11 @@ def tile_links(documents: DataFrame, groups: DataFrame, words: int, percent: int
         documents.select("doc_id", "text").join(groups, "doc_id").select("group", "doc_id", "text")
         .mapInArrow(shingle, "group long, doc_id long, n long, shingles binary").where("n > 0")
         .select("doc_id", "n", "shingles", F.explode(F.transform(reach, lambda c: F.struct("group", c.alias("size_class")))).alias("root")))
-    blocks = members.groupBy("root").agg(F.count(F.lit(1)).alias("rows"), F.ceil(F.sum("n") / TILE_NGRAMS).cast("int").alias("blocks")).where("rows > 1").drop("rows")
-    dealt = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / TILE_NGRAMS).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = (
+        members.join(small_side(cut(blocks)), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    )
     bridge = F.pmod(F.xxhash64(F.lit("bridge"), "doc_id"), F.col("blocks") * BRIDGES) == 0
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = dealt.withColumn("block", F.explode(F.when(bridge, everywhere).otherwise(F.array("block"))))

@@ -12,8 +12,10 @@ then be removed or generalised along with it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from loadcast.llm.storage import cut
 from loadcast.llm.text import slices, text_view, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
-LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 NETWORK_ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
@@ -35,8 +36,7 @@ REACH = 8  # terms on either side of an entity
 SUPPORT = 3  # different surroundings that must show a term with an entity
 DISCLOSURE = 0.9
 TERM_BLOCK = 1_000_000
-TERM = re.compile(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]{3,}")
-WORD = re.compile(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
+TERM = re.compile(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 # Everything in ASCII but letters separates terms.
 SEPARATORS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -74,17 +74,25 @@ def known_formats(text: str) -> list[Span]:
 
 def surroundings(text: str, spans: list[Span]) -> list[dict]:
     """Terms near each entity: entity, a digest of the surroundings, and each term's hash and place."""
-    out = []
-    for kind, start, end in spans:
-        left = [m for m in TERM.finditer(text, max(0, start - 40 * REACH), start)][-REACH:]
-        near = left + [m for m, _ in zip(TERM.finditer(text, end, end + 40 * REACH), range(REACH))]
-        near = [m for m in near if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        if near:
-            data, offsets = text_view(pa.array([m[0] for m in near]))
-            hashes = word_hashes(data, offsets, SEPARATORS)[0].view(np.int64).tolist()
-            entity = f"{kind}:{text[start:end].lower()}"
-            around = int(np.bitwise_xor.reduce(np.array(hashes)))
-            out += [{"entity": entity, "around": around, "term": h, "start": m.start(), "end": m.end()} for h, m in zip(hashes, near)]
+    begins = sorted(a for _, a, _ in spans)
+    reach = list(accumulate((b for _, _, b in sorted(spans, key=lambda s: s[1])), max))
+    near = []
+    for _, start, end in spans:
+        first, last = max(0, start - 40 * REACH), end + 40 * REACH
+        left = [m for m in TERM.finditer(text, first, start) if not (m.start() == first > 0 and TERM.match(text[first - 1]))][-REACH:]
+        right = [m for m, _ in zip(TERM.finditer(text, end, last), range(REACH)) if not (m.end() == last < len(text) and TERM.match(text[last]))]
+        # A term lies free if no span that begins before its end reaches beyond its start.
+        near.append([m for m in left + right if (i := bisect_left(begins, m.end())) == 0 or reach[i - 1] <= m.start()])
+    terms = [m[0] for found in near for m in found]
+    if not terms:
+        return []
+    data, offsets = text_view(pa.array(terms))
+    hashes = word_hashes(data, offsets, SEPARATORS)[0].view(np.int64)
+    out, done = [], 0
+    for (kind, start, end), found in zip(spans, near):
+        own = hashes[done : done + len(found)]
+        entity, around, done = f"{kind}:{text[start:end].lower()}", int(np.bitwise_xor.reduce(own)), done + len(found)
+        out += [{"entity": entity, "around": around, "term": h, "start": m.start(), "end": m.end()} for h, m in zip(own.tolist(), found)]
     return out
 
 
@@ -155,7 +163,7 @@ def places_of_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
                 spans = []
                 for r, numbers in zip(held.tolist(), np.split(word, first[1:])):
                     wanted = set(numbers.tolist())
-                    spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(part.column("text")[r].as_py())) if i in wanted])
+                    spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(TERM.finditer(part.column("text")[r].as_py())) if i in wanted])
                 yield pa.record_batch([part.column("doc_id").take(pa.array(held)), part.column("text_key").take(pa.array(held)), pa.array(spans, places)],
                                       names=["of", "key", "terms"])
         return run
@@ -211,7 +219,7 @@ def without_personal_data(documents: DataFrame, remove: bool = False) -> DataFra
         keyed_spans(documents).where("spans != ''").select(F.col("doc_id").alias("of"), F.col("text_key").alias("key"), "spans")
         .dropDuplicates(["of", "key"])
     )
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
     return (
         rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left")
         .select(F.col("row").withField("text", cleaned("row.text", "spans")).alias("row")).select("row.*")

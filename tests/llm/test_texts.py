@@ -6,6 +6,7 @@ All turns, credentials and personal data below are made up for the tests.
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -123,6 +124,36 @@ def test_personal_data(spark):
     assert personal.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_plain_patterns_of_numbers():
+    rng = random.Random(7)
+    plain = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def passes(kind, found):
+        digits = [int(d) for d in re.sub("[^0-9]", "", found)]
+        if kind == "ip":
+            return all(int(p) <= 255 for p in found.split("."))
+        if kind == "phone":
+            return 9 <= len(digits) <= 15
+        return 12 <= len(digits) <= 19 and sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    seen = Counter()
+    for _ in range(4000):  # made-up strings of digits and signs
+        text = "".join(rng.choices(rng.choice(["0123456789" * 3 + "..  -+()a", "012345..."]), k=rng.randint(5, 60)))
+        want = [(kind, *m.span()) for kind, pattern in plain.items() for m in re.finditer(pattern, text) if passes(kind, m[0])]
+        assert sorted(personal.known_formats(text)) == sorted(want), text
+        seen.update(kind for kind, *_ in want)
+    assert min(seen[k] for k in plain) > 20
+
+
+def test_many_addresses_in_one_text():
+    # A made-up log; the terms near each address are found without looking at all other addresses.
+    text = " ".join(f"Li wrote user{i}@example.org" for i in range(20_000))
+    spans = personal.known_formats(text)
+    found = personal.surroundings(text, spans)
+    assert len(spans) == 20_000 and len(found) > 100_000
+    assert {text[f["start"] : f["end"]] for f in found} == {"Li", "wrote"}
+
+
 def test_revealing_terms_are_found_everywhere(spark):
     # A made-up nickname: near its address in forty documents, far from it in one, and without it in another.
     letters = "abcdefghijklmnopqrstuvwxyz"
