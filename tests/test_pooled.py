@@ -13,7 +13,7 @@ def test_fold_errors_are_averaged_and_the_lowest_mape_wins(spark):
     rows = spark.createDataFrame([(1, 1.0), (2, 3.0), (3, 4.0), (4, 8.0)], "t int, y double")
     folds = [Row(fold=0, train_end=2, test_start=3, test_end=3), Row(fold=1, train_end=3, test_start=4, test_end=4)]
 
-    def predict(name, train, test):
+    def predict(name, fold, train, test):
         value = train.agg(F.max("y") if name == "largest" else F.min("y")).first()[0]
         return test.withColumn("prediction", F.lit(value))
 
@@ -34,10 +34,10 @@ def test_a_months_own_consumption_is_no_input(spark):
     rows = spark.createDataFrame(
         [(1, date(2024, 1, 1), 10.0, 1.0), (1, date(2024, 2, 1), 30.0, None), (2, date(2024, 2, 1), 80.0, 5.0)],
         "group_id long, month date, monthly_consumption double, temperature_mean double")
-    got = {r.monthly_consumption: list(r.features.toArray()) for r in pooled_jobs.monthly_vectors(rows, rows, leave_out=True).collect()}
-    assert got == {10.0: [30.0, 1.0, 31.0, 1.0], 30.0: [10.0, 2.0, 29.0, 0.0], 80.0: [40.0, 2.0, 29.0, 5.0]}
-    tested = pooled_jobs.monthly_vectors(rows.where("month = '2024-02-01'"), rows.where("month = '2024-01-01'"), leave_out=False)
-    assert {r.features[0] for r in tested.collect()} == {10.0}
+    got = {r.monthly_consumption: (r.level_all, r.level_0, r.month_no, r.days) for r in pooled_jobs.with_monthly_levels(
+        rows, {"all": F.lit(True), "0": F.col("month") <= F.lit("2024-01-01")}).collect()}
+    # January has no other month of its group in the second subset, so the mean of that subset stands in.
+    assert got == {10.0: (30.0, 10.0, 1, 31), 30.0: (10.0, 10.0, 2, 29), 80.0: (40.0, 10.0, 2, 29)}
 
 
 def test_level_of_new_groups_comes_from_their_type_then_from_all(spark):
@@ -46,6 +46,9 @@ def test_level_of_new_groups_comes_from_their_type_then_from_all(spark):
     rows = spark.createDataFrame([(1, 0, 0, "home", 0.0), (1, 5, 0, "home", 0.0), (8, 0, 0, "shop", 0.0), (9, 0, 0, None, 0.0)], schema)
     got = {(r.group_id, r.hour): r.level for r in pooled_jobs.with_level(rows, train).collect()}
     assert got == {(1, 0): 2.0, (1, 5): 3.0, (8, 0): 12.0, (9, 0): 6.0}
+    # A training row's own consumption is left out: of its hour, else of its group, else of its type, else of all.
+    own = {(r.group_id, r.hour): r.level for r in pooled_jobs.with_level(train, train, leave_out=True).collect()}
+    assert own == {(1, 0): 4.0, (1, 1): 2.0, (2, 0): 3.0}
 
 
 def test_later_consumption_is_never_an_input(spark, data_root):
