@@ -99,9 +99,9 @@ def describe_approx(panel: DataFrame, value: str = "consumption", key: str = "gr
     """
     v = F.col(value)
     q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    return panel.filter(v.isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
-        q.alias("_q"), F.approx_count_distinct(time_col, 0.01).alias("distinct_hours_approx"),
+    return panel.groupBy(key).agg(
+        F.count(v).alias("rows"), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+        q.alias("_q"), F.approx_count_distinct(F.when(v.isNotNull(), F.col(time_col)), 0.01).alias("distinct_hours_approx"),
     ).select(key, "rows", "mean", "min", "max",
              F.get("_q", 0).alias("p25"), F.get("_q", 1).alias("p50"), F.get("_q", 2).alias("p75"),
              "distinct_hours_approx")

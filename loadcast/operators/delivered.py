@@ -22,12 +22,15 @@ def next_month(time: str) -> F.Column:
 def known_hours(readings: DataFrame) -> DataFrame:
     """Consumption per group and hour as known from month start ``since`` to before ``until`` (NULL: to the end)."""
     arrived = readings.withColumn("since", F.greatest(next_month("loaded_at"), next_month("measured_at")))
-    feed = Window.partitionBy("group_id", "feed_id", "measured_at").orderBy("since")
+    feed = Window.partitionBy("feed_id", "measured_at").orderBy("since")
     hour = Window.partitionBy("group_id", "measured_at")
-    values = latest_feed_values(arrived, "since").withColumns({"until": F.lead("since").over(feed), "changes": F.collect_set("since").over(hour)})
-    holds = lambda at: (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
-    sums = values.select("group_id", "measured_at", "value", F.explode(F.filter("changes", holds)).alias("since")).groupBy(
-        "group_id", "measured_at", "since").agg(F.sum("value").alias("consumption"))
+    values = latest_feed_values(arrived, "since").withColumn("until", F.lead("since").over(feed))
+    # A feed may leave its group with a correction, so an hour also changes where a value ends.
+    values = values.withColumn("changes", F.array_union(F.collect_set("since").over(hour), F.collect_set("until").over(hour)))
+    at = F.col("at")
+    holds = (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
+    sums = values.select("*", F.explode("changes").alias("at")).where(holds | (at == F.col("until"))).groupBy(
+        "group_id", "measured_at", F.col("at").alias("since")).agg(F.sum(F.when(holds, F.col("value"))).alias("consumption"))
     return sums.withColumn("until", F.lead("since").over(hour.orderBy("since"))).where("consumption is not null")
 
 

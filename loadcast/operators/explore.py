@@ -224,17 +224,3 @@ def forecast_lines(forecast: DataFrame, time_col: str, value_col: str, key: str
         F.concat_ws(";", iso_utc_text(time_col), F.array_join(F.transform("_cells", lambda c: c["t"]), ";")).alias("line"),
     )
     return header.unionByName(body)
-
-
-def lines_to_cells(lines: DataFrame, file_name: str) -> DataFrame:
-    """Parse the lines of a wide forecast file back into cells (the file reader's first step)."""
-    header = lines.filter(F.col("line_no") == 0).select(F.split("line", ";").alias("_h"))
-    body = lines.filter(F.col("line_no") > 0).select("line_no", F.split("line", ";").alias("_p"))
-    names = header.first()["_h"]
-    cells = body.select(
-        F.lit(file_name).alias("file_name"), F.col("line_no").alias("row_no"),
-        F.get("_p", 0).alias("measured_at"),
-        F.posexplode(F.slice("_p", 2, len(names) - 1)).alias("_pos", "cell"),
-    )
-    ref = F.element_at(F.array(*[F.lit(n) for n in names[1:]]), F.col("_pos") + 1)
-    return cells.select("file_name", "row_no", "measured_at", ref.alias("group_ref"), "cell")

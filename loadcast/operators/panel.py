@@ -4,11 +4,11 @@ The panel is the core table: one row per ``(group_id, measured_at)`` with the
 sum of each feed's latest delivered value. Deliveries arrive out of order, are
 re-sent and corrected, so a feed-hour keeps only its latest ``loaded_at``.
 
-Plan: the raw rows are hash-partitioned once on ``(group_id, measured_at)``.
-That one exchange satisfies both the per-feed de-duplication (keyed on
-``group_id, feed_id, measured_at``) and the per-group hourly sum, so the raw
-table crosses the network once. A large aggregate group delivered by many
-feeds spreads over its hours rather than landing in one task.
+Plan: the raw rows are hash-partitioned once on ``measured_at``. That one
+exchange satisfies both the per-feed de-duplication (keyed on ``feed_id,
+measured_at``) and the per-group hourly sum, so the raw table crosses the
+network once. A large aggregate group delivered by many feeds spreads over its
+hours rather than landing in one task.
 """
 
 from __future__ import annotations
@@ -20,22 +20,22 @@ from loadcast.functions.parsing import is_unparseable, parse_decimal
 
 
 def latest_feed_values(readings: DataFrame, *by: str) -> DataFrame:
-    """One row per feed-hour (and value of ``by``): the value of its latest delivery.
+    """One row per feed-hour (and value of ``by``): the group and value of its latest delivery.
 
-    Rows equal in ``(feed_id, measured_at, loaded_at)`` are copies, so taking
-    the maximum of ``(loaded_at, value)`` is deterministic whatever the row order.
+    A feed that a correction moves to another group counts there only. Rows equal
+    in ``(feed_id, measured_at, loaded_at)`` are copies; should they differ, the
+    largest value wins, whatever the row order.
     """
     parsed = readings.select(
         "group_id", "feed_id", "measured_at", *by, "loaded_at",
         parse_decimal(F.col("consumption")).alias("value"),
     )
-    latest = F.max_by(F.struct("loaded_at", "value"), F.col("loaded_at"))
+    delivery = F.struct("loaded_at", "value", "group_id")
     return (
-        parsed.repartition("group_id", "measured_at")
-        .groupBy("group_id", "feed_id", "measured_at", *by)
-        .agg(latest.alias("kept"))
-        .select("group_id", "feed_id", "measured_at", *by,
-                F.col("kept.loaded_at").alias("loaded_at"), F.col("kept.value").alias("value"))
+        parsed.repartition("measured_at")
+        .groupBy("feed_id", "measured_at", *by)
+        .agg(F.max_by(delivery, delivery).alias("kept"))
+        .select("kept.group_id", "feed_id", "measured_at", *by, "kept.loaded_at", "kept.value")
     )
 
 

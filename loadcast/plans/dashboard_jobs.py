@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators import explore
+from loadcast.operators import dimension, explore
 from loadcast.plans import inputs
 from loadcast.sources import read_table, write_table
+from loadcast.sources.text_files import numbered_lines, read_forecast_files, read_group_sheet, write_text_file
 
 
 def read_published_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,16 +71,11 @@ def marker_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.marker_positions(inputs.group_dimension(spark, source_dir), places)
 
 
-def export_lines(spark: SparkSession, forecast: DataFrame, job: str, fingerprint: str, file_name: str,
-                 time_col: str = "measured_at", value_col: str = "forecast") -> DataFrame:
-    """Write a long forecast as one semicolon text file and return its lines."""
-    lines = explore.forecast_lines(forecast, time_col, value_col)
-    path = inputs.output_path(spark, job, fingerprint, file_name)
-    write_table(lines, path)
-    stored = spark.read.parquet(path)
-    text_path = path + "_text"
-    stored.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(text_path)
-    return stored
+def export_lines(spark: SparkSession, forecast: DataFrame, path: str, time_col: str = "measured_at", value_col: str = "forecast") -> DataFrame:
+    """Write a long forecast as one semicolon text file at ``path`` and return the lines of that file."""
+    write_text_file(explore.forecast_lines(forecast, time_col, value_col), path)
+    at = F.split("line", ";")[0]
+    return numbered_lines(spark, path).select(F.col("line_no").cast("int").alias("line_no"), F.when(F.col("line_no") > 0, at).alias("measured_at"), "line")
 
 
 def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,8 +83,30 @@ def export_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from loadcast.plans import backtest_jobs
 
     fc = backtest_jobs.profile_forecast_48h(spark, source_dir)
-    fp = inputs.fingerprint(spark, source_dir, "meter_readings")
-    return export_lines(spark, fc, "export_forecast", fp, "forecast_48h.csv")
+    folder = inputs.output_path(spark, "profile_forecast_files", inputs.fingerprint(spark, source_dir, "meter_readings"))
+    return export_lines(spark, fc, f"{folder}/forecast_48h.csv")
+
+
+def load_dashboard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per group of the sheet, with its first values in both published forecast files of ``folder``.
+
+    Reads groups-Table.csv, forecast_48h.csv and forecast_12m.csv. Lines of the
+    sheet without a label, and forecast lines without a readable time, are left
+    out; their numbers per file are written to ``folder``/dropped_lines.
+    """
+    inputs.prepare(spark)
+    sheet, broken = read_group_sheet(spark, f"{folder}/groups-Table.csv")
+    cells = read_forecast_files(spark, *[f"{folder}/{name}" for name in explore.FILE_GRAINS])
+    undated = cells.select("file_name", "row_no", "measured_at").distinct().where(~F.coalesce(F.col("measured_at").rlike(explore.ISO_MILLIS_Z), F.lit(False)))
+    dropped = broken.select(F.lit("groups-Table.csv").alias("file_name")).unionByName(undated.select("file_name"))
+    write_table(dropped.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")), f"{folder}/dropped_lines")
+    values = []
+    for grain in explore.FILE_GRAINS.values():
+        own = F.col("grain") == grain
+        values += [F.min_by(F.when(own, F.col("value")), F.when(own, F.struct("measured_at", "row_no"))).alias(grain), F.count_if(own).alias(f"n_{grain}")]
+    found = explore.read_published_forecast(cells).groupBy("group_id").agg(*values)
+    return dimension.group_dimension(sheet).join(found, "group_id", "left").fillna(0, ["n_hourly", "n_monthly"]).select(
+        "group_id", *dimension.ATTRIBUTES, "hourly", "monthly", "n_hourly", "n_monthly")
 
 
 # Reference SQL (DuckDB) of the dashboard queries.

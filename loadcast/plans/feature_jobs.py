@@ -18,8 +18,6 @@ ALL_TABLES = ["meter_readings", "customer_groups", "spot_prices", "weather_obs",
               "locations"]
 KEYS = ["group_id", "measured_at"]
 HOURLY_DIM, DAILY_DIM = 8, 12
-# Daily columns that are no model input: keys, the target, and those that know the row's own day or a later one.
-NOT_DAILY_INPUTS = {"group_id", "consumption", "consumption_daily", "consumption_vs_year_mean"}
 KEY_COLUMNS = {"group_id", "measured_at", "date", "day", "year"}
 CATEGORICAL = {"customer_type", "region", "season", "is_weekend", "is_holiday", "hour", "day_of_week", "month"}
 NUMBERS = ("double", "integer", "long", "float")
@@ -155,13 +153,10 @@ def feature_leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return inputs.stored(spark, "feature_leak_audit", source_dir, ALL_TABLES, build)
 
 
-def model_inputs(spark: SparkSession, source_dir: str, grain: str = "hourly") -> list[str]:
-    """Number columns of a feature table that a model may learn from; of the hourly one, those that pass the leak audit."""
-    numbers = [f.name for f in feature_table(spark, source_dir, grain).schema.fields if f.dataType.typeName() in NUMBERS]
-    if grain == "daily":
-        return [c for c in numbers if c not in NOT_DAILY_INPUTS]
+def model_inputs(spark: SparkSession, source_dir: str) -> list[str]:
+    """Number columns of the hourly feature table that a model may learn from: those that pass the leak audit."""
     passed = {r["column_name"] for r in feature_leak_audit(spark, source_dir).where("is_input").collect()}
-    return [c for c in numbers if c in passed]
+    return [f.name for f in hourly_feature_table(spark, source_dir).schema.fields if f.dataType.typeName() in NUMBERS and f.name in passed]
 
 
 def split_of_row() -> Column:
@@ -171,18 +166,17 @@ def split_of_row() -> Column:
     return F.when(F.col("consumption").isNotNull(), F.when(place <= F.floor(F.lit(0.8) * n), "train").otherwise("valid"))
 
 
-def feature_table(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
-    return hourly_feature_table(spark, source_dir) if grain == "hourly" else daily_feature_table(spark, source_dir)
-
-
 def trained_encoder(spark: SparkSession, source_dir: str, grain: str, epochs: int = 30, seed: int = 42) -> tuple[encoder.Encoder, DataFrame]:
-    """The encoder of a grain and the history of its training, from storage or trained on all training rows."""
+    """The encoder of a grain and the history of its training, from storage or trained on all training rows.
+
+    Both encoders learn from the hourly feature rows; the daily one is wider, since its latents are averaged over a day.
+    """
     path = inputs.output_path(spark, f"encoder_{grain}", inputs.fingerprint(spark, source_dir, *ALL_TABLES), epochs, seed)
     if not is_complete(spark, path + "_history"):
-        table = feature_table(spark, source_dir, grain)
+        table = hourly_feature_table(spark, source_dir)
         train = table.withColumn("split", split_of_row()).where("split = 'train'")
-        start = encoder.start_encoder(train, model_inputs(spark, source_dir, grain), HOURLY_DIM if grain == "hourly" else DAILY_DIM, seed=seed)
-        rows = encoder_rows(spark, source_dir, grain, start.cols)
+        start = encoder.start_encoder(train, model_inputs(spark, source_dir), HOURLY_DIM if grain == "hourly" else DAILY_DIM, seed=seed)
+        rows = encoder_rows(spark, source_dir, start.cols)
         model, history = encoder.fit_encoder(rows.where("split = 'train'"), start, epochs, seed=seed)
         arrays = {"centre": model.centre, "scale": model.scale, "axes": model.axes, **{f"layer_{i}": w for i, w in enumerate(model.layers)}}
         write_table(spark.createDataFrame(
@@ -195,11 +189,11 @@ def trained_encoder(spark: SparkSession, source_dir: str, grain: str, epochs: in
     return model, spark.read.parquet(path + "_history")
 
 
-def encoder_rows(spark: SparkSession, source_dir: str, grain: str, cols: list[str]) -> DataFrame:
+def encoder_rows(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
     """Stored inputs (x) and split of every row with consumption; training reads them once per epoch."""
     return inputs.stored(
-        spark, f"encoder_rows_{grain}", source_dir, ALL_TABLES, params=json.dumps(cols),
-        build=lambda: feature_table(spark, source_dir, grain).select(encoder.inputs_of(cols).alias("x"), split_of_row().alias("split")).where("split is not null"))
+        spark, "encoder_rows", source_dir, ALL_TABLES, params=json.dumps(cols),
+        build=lambda: hourly_feature_table(spark, source_dir).select(encoder.inputs_of(cols).alias("x"), split_of_row().alias("split")).where("split is not null"))
 
 
 def train_feature_encoder(spark: SparkSession, source_dir: str, epochs: int = 30) -> DataFrame:
@@ -215,7 +209,7 @@ def encoder_reconstruction_error(spark: SparkSession, source_dir: str) -> DataFr
     out = []
     for name, grain in (("ae_h", "hourly"), ("ae_d", "daily")):
         model, _ = trained_encoder(spark, source_dir, grain)
-        rows = encoder_rows(spark, source_dir, grain, model.cols)
+        rows = encoder_rows(spark, source_dir, model.cols)
         n_valid, own, components, mean = encoder.reconstruction_errors(rows.where("split = 'valid'"), model)
         n_train = rows.where("split = 'train'").count()
         out.append((name, HOURLY_DIM if grain == "hourly" else DAILY_DIM, len(model.cols), n_train, n_valid, own, components, mean, own <= components))
@@ -224,9 +218,9 @@ def encoder_reconstruction_error(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def encode_latents(spark: SparkSession, source_dir: str, grain: str = "hourly") -> DataFrame:
-    """Every feature row with the encoder's latent columns ae_h_1..8 (or ae_d_1..12) appended."""
+    """Every hourly feature row with the encoder's latent columns ae_h_1..8 (or ae_d_1..12) appended."""
     model, _ = trained_encoder(spark, source_dir, grain)
-    return encoder.encode(feature_table(spark, source_dir, grain), model, "ae_h" if grain == "hourly" else "ae_d")
+    return encoder.encode(hourly_feature_table(spark, source_dir), model, "ae_h" if grain == "hourly" else "ae_d")
 
 
 def hourly_training_table(spark: SparkSession, source_dir: str) -> DataFrame:

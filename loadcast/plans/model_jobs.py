@@ -17,6 +17,8 @@ from loadcast.plans import inputs
 from loadcast.plans.backtest_jobs import profile_backtest_metrics
 from loadcast.plans.dashboard_jobs import export_lines
 from loadcast.sources import write_table
+from loadcast.sources.sinks import exists
+from loadcast.sources.text_files import read_forecast_files
 
 MODEL_TABLES = ["meter_readings", "customer_groups", "weather_obs"]
 WEATHER_PROFILE = ["temp", "rhum", "prcp", "wspd", "pres"]
@@ -95,10 +97,13 @@ def stored_forecast(spark: SparkSession, source_dir: str, name: str, build, para
     return inputs.stored(spark, name, source_dir, MODEL_TABLES, build, params=json.dumps(params, sort_keys=True))
 
 
-def exported(spark: SparkSession, source_dir: str, file_name: str, forecasts: DataFrame, time_col: str, params: object) -> DataFrame:
-    """Write a forecast in the dashboard's format and return the lines."""
+def exported(spark: SparkSession, source_dir: str, file_name: str, forecasts: DataFrame, time_col: str, params: object) -> str:
+    """Write a forecast as the dashboard's file of that name, unless that is done, and return its path."""
     key = inputs.fingerprint(spark, source_dir, *MODEL_TABLES) + json.dumps(params, sort_keys=True)
-    return export_lines(spark, forecasts, "exported_forecasts", key, file_name, time_col)
+    path = f"{inputs.output_path(spark, 'published_forecasts', key)}/{file_name}"
+    if not exists(spark, path):
+        export_lines(spark, forecasts, path, time_col)
+    return path
 
 
 def forecast_12m(spark: SparkSession, source_dir: str, months: int = 12, params: dict | None = None) -> DataFrame:
@@ -160,11 +165,11 @@ def trial_settings(n_trials: int, seed: int) -> list[dict]:
             "n_trees": int(rng.integers(200, 801)),
             "learning_rate": float(math.exp(rng.uniform(math.log(0.01), math.log(0.2)))),
             "max_depth": int(rng.integers(3, 11)),
-            "max_leaves": int(rng.integers(16, 257)),
+            "max_leaves": int(rng.integers(31, 129)),
             "min_leaf": int(rng.integers(20, 201)),
             "subsample": float(rng.uniform(0.6, 1.0)),
             "colsample": float(rng.uniform(0.6, 1.0)),
-            "l1": float(rng.uniform(0.0, 10.0)),
+            "l1": float(rng.uniform(0.0, 5.0)),
             "l2": float(rng.uniform(0.0, 10.0)),
             "seed": int(seed + i),
         })
@@ -216,8 +221,8 @@ def publish_tuned_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
         ("forecast_48h.csv", "hourly", "measured_at", settings, forecast_48h(spark, source_dir, settings)),
         ("forecast_12m.csv", "daily", "month", [12, settings], forecast_12m(spark, source_dir, params=settings)),
     ):
-        lines = exported(spark, source_dir, file_name, forecasts, time_col, params)
-        published = explore.read_published_forecast(explore.lines_to_cells(lines, file_name))
+        path = exported(spark, source_dir, file_name, forecasts, time_col, params)
+        published = explore.read_published_forecast(read_forecast_files(spark, path))
         known = forecasts.groupBy("group_id").agg(F.bool_and("has_model").alias("has_model"))
         text = F.lit(json.dumps(settings[grain], sort_keys=True) if grain in settings else None).cast("string")
         out.append(published.join(known, "group_id").select(

@@ -49,10 +49,10 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
     entries = latest_version(spark, root).collect()
     folders = {row["month"]: row["folder"] for row in entries}
     stored = read_months(spark, {r["month"]: folders[r["month"]] for r in touched if r["month"] in folders}, "feeds", FEEDS)
-    latest = F.max_by(F.struct("loaded_at", "value"), F.struct("loaded_at", "value"))
+    latest = F.max_by(F.struct("loaded_at", "value", "group_id"), F.struct("loaded_at", "value", "group_id"))
     kept = (
-        stored.unionByName(fresh).groupBy("group_id", "feed_id", "measured_at").agg(latest.alias("k"))
-        .select("group_id", "feed_id", "measured_at", "k.*", month.alias("month"))
+        stored.unionByName(fresh).groupBy("feed_id", "measured_at").agg(latest.alias("k"))
+        .select("k.group_id", "feed_id", "measured_at", "k.loaded_at", "k.value", month.alias("month"))
     )
     folder = f"{root}/months/{uuid.uuid4().hex}"
     write_table(kept, f"{folder}/feeds", ["month"])

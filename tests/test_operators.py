@@ -11,6 +11,7 @@ from loadcast.functions.parsing import parse_decimal, parse_integral_id
 from loadcast.operators import backtest, explore, prices, quality, selection, windows
 from loadcast.operators.dimension import split_label
 from loadcast.plans.calendar_jobs import days_to_next_event
+from loadcast.sources.text_files import read_forecast_files, write_text_file
 
 # Series S: 1, 2, NULL, 4, 10, NULL, 7
 S = [1.0, 2.0, None, 4.0, 10.0, None, 7.0]
@@ -146,13 +147,15 @@ def test_sample_rows_exact_and_reproducible(spark):
 
 
 @pytest.mark.parametrize("values", [[1.5, -2.25, 1e-7, 123456789.123, 0.0]])
-def test_forecast_file_round_trip(spark, values):
+def test_forecast_file_round_trip(spark, tmp_path, values):
     rows = [(g, datetime(2024, 10, 1, h), values[(g + h) % len(values)] * (g + 1)) for g in (3, 12) for h in range(3)]
     fc = spark.createDataFrame(rows, "group_id long, measured_at timestamp, forecast double")
     lines = explore.forecast_lines(fc, "measured_at", "forecast")
     header = lines.filter("line_no = 0").first()["line"]
     assert header == "measured_at;3;12"
-    back = explore.read_published_forecast(explore.lines_to_cells(lines, "forecast_48h.csv"))
+    path = str(tmp_path / "forecast_48h.csv")
+    write_text_file(lines, path)
+    back = explore.read_published_forecast(read_forecast_files(spark, path))
     got = {(r["group_id"], r["measured_at"]): r["value"] for r in back.collect()}
     assert got == {(g, t): v for g, t, v in rows}
 
