@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import season
+from loadcast.functions.quantiles import column_quantiles, group_quantiles
+
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def daily_summary(enriched: DataFrame, spot: DataFrame) -> DataFrame:
@@ -72,20 +75,19 @@ def largest_series(panel: DataFrame, k: int = 1, key: str = "group_id") -> DataF
 
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per column, in one job."""
-    stats = []
-    for c in cols:
-        q = F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(F.struct(
+    """Count, mean, sample deviation, min, exact quartiles and max per column."""
+    quartiles = column_quantiles(df, cols, QUARTILES)
+    return df.agg(F.array(*[
+        F.struct(
             F.lit(c).alias("column_name"),
             F.count(c).alias("count"),
             F.avg(c).alias("mean"),
             F.stddev_samp(c).alias("std"),
             F.min(c).cast("double").alias("min"),
-            F.get(q, 0).alias("p25"), F.get(q, 1).alias("p50"), F.get(q, 2).alias("p75"),
+            *[F.lit(q).cast("double").alias(name) for name, q in zip(("p25", "p50", "p75"), quartiles[c])],
             F.max(c).cast("double").alias("max"),
-        ))
-    return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+        ) for c in cols
+    ]).alias("s")).select(F.inline("s"))
 
 
 def describe_approx(panel: DataFrame, value: str = "consumption", key: str = "group_id",
@@ -110,12 +112,12 @@ def describe_approx(panel: DataFrame, value: str = "consumption", key: str = "gr
 def distribution_by_season(weather: DataFrame, value: str = "temp", time_col: str = "time") -> DataFrame:
     """Box-plot numbers per season: exact quartiles, 1.5 IQR whiskers and outlier count.
 
-    Quartiles are one aggregate per season; the whiskers need the quartiles,
-    so the (four-row) quartile table is broadcast back onto the values.
+    The whiskers need the quartiles, so the four-row quartile table is broadcast back onto the values.
     """
     vals = weather.filter(F.col(value).isNotNull()).select(season(F.col(time_col)).alias("season"), F.col(value).alias("v"))
-    q = vals.groupBy("season").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select("season", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"), F.get("q", 2).alias("q3"))
+    quartiles = [(k, *found) for k, found in group_quantiles(vals, "season", "v", QUARTILES).items()]
+    kind = vals.schema["season"].dataType.simpleString()
+    q = weather.sparkSession.createDataFrame(quartiles, f"season {kind}, q1 double, median double, q3 double")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     joined = vals.join(F.broadcast(q), "season")

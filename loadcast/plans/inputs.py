@@ -9,6 +9,7 @@ re-deduplicating raw deliveries, and their lineage stops at the stored files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,17 @@ from loadcast.operators import dimension as dim
 from loadcast.operators import enrich, panel, prices, weather
 from loadcast.session import prepare
 from loadcast.sources import materialize, output_path, read_table, write_table
-from loadcast.sources.sinks import exists, is_complete
+from loadcast.sources.sinks import Rule, exists, is_complete, violations
 from loadcast.sources.tables import table_path
 
 log = logging.getLogger("loadcast")
 
 PANEL_COLUMNS = ["group_id", "measured_at", "consumption", "n_feeds"]
+PANEL_RULES = [Rule("no_nulls", "consumption", "consumption is null")]
+DIMENSION_RULES = [
+    Rule("suffix_before_cleaning", "city", "endswith(city, '_Others')"),
+    Rule("suffix_after_cleaning", "city_key", "endswith(city_key, '_Others')"),
+]
 
 
 def fingerprint(spark: SparkSession, source_dir: str, *tables: str) -> str:
@@ -46,11 +52,11 @@ def listing(spark: SparkSession, paths: list[str]) -> str:
 
 
 def stored(spark: SparkSession, job: str, source_dir: str, tables: list[str], build, partition_by=None,
-           params: object = "", refresh: bool = False) -> DataFrame:
+           params: object = "", refresh: bool = False, rules: Sequence[Rule] = ()) -> DataFrame:
     """Materialize ``build()`` under a folder keyed by job, inputs and parameters."""
     prepare(spark)
     path = output_path(spark, job, fingerprint(spark, source_dir, *tables), params)
-    return materialize(spark, path, build, partition_by=partition_by, refresh=refresh)
+    return materialize(spark, path, build, partition_by=partition_by, refresh=refresh, rules=rules)
 
 
 def readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def consumption_panel(spark: SparkSession, source_dir: str, refresh: bool = Fals
         return p.withColumn("month", F.trunc("measured_at", "month"))
 
     out = stored(spark, "consumption_panel", source_dir, ["meter_readings"], build,
-                 partition_by=["month"], refresh=refresh)
+                 partition_by=["month"], refresh=refresh, rules=PANEL_RULES)
     return out.select(*PANEL_COLUMNS)
 
 
@@ -88,7 +94,16 @@ def group_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
         log.info("group sheet: %d lines dropped for an invalid id", n)
         return dim.group_dimension(raw)
 
-    return stored(spark, "group_dimension", source_dir, ["customer_groups"], build)
+    return stored(spark, "group_dimension", source_dir, ["customer_groups"], build, rules=DIMENSION_RULES)
+
+
+def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the rules of the panel and the dimension found while these tables were written."""
+    consumption_panel(spark, source_dir)
+    group_dimension(spark, source_dir)
+    found = [violations(spark, output_path(spark, job, fingerprint(spark, source_dir, table), ""))
+             for job, table in (("group_dimension", "customer_groups"), ("consumption_panel", "meter_readings"))]
+    return found[0].unionByName(found[1])
 
 
 def spot(spark: SparkSession, source_dir: str) -> DataFrame:

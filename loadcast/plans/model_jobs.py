@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions import calendar as cal
-from loadcast.operators import backtest, explore, forecast, models
+from loadcast.operators import backtest, explain, explore, forecast, models, origins
 from loadcast.operators.learners import HistogramBooster, mape
 from loadcast.plans import inputs
 from loadcast.plans.backtest_jobs import profile_backtest_metrics
@@ -42,6 +42,14 @@ def hourly_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("consumption").alias("y"), "split")
 
 
+def future_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next 48 hours of every group with the inputs of its hourly model (x)."""
+    panel = inputs.consumption_panel(spark, source_dir)
+    grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
+    profile = inputs.enriched_panel(spark, source_dir).groupBy("group_id").agg(*[F.avg(c).alias(c) for c in WEATHER_PROFILE])
+    return grid.join(profile, "group_id", "left").withColumn("x", models.feature_vector(models.HOURLY_FEATURES))
+
+
 def daily_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible groups' daily rows with calendar features; the first 80% of each group trains."""
     daily = inputs.daily_panel(spark, source_dir)
@@ -81,12 +89,8 @@ def forecast_48h(spark: SparkSession, source_dir: str, params: dict | None = Non
     The forecast is written as a table and as the dashboard's file.
     """
     def build() -> DataFrame:
-        panel = inputs.consumption_panel(spark, source_dir)
-        grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
-        profile = inputs.enriched_panel(spark, source_dir).groupBy("group_id").agg(*[F.avg(c).alias(c) for c in WEATHER_PROFILE])
-        g = grid.join(profile, "group_id", "left").withColumn("x", models.feature_vector(models.HOURLY_FEATURES))
         hourly = model_table(spark, source_dir, params).filter(F.col("grain") == "hourly")
-        return models.score_per_series(g, hourly, ["group_id", "measured_at"])
+        return models.score_per_series(future_hours(spark, source_dir), hourly, ["group_id", "measured_at"])
 
     out = stored_forecast(spark, source_dir, "forecast_48h", build, params)
     exported(spark, source_dir, "forecast_48h.csv", out, "measured_at", params)
@@ -155,6 +159,30 @@ def forecast_intervals(spark: SparkSession, source_dir: str, level: float = 0.9)
     return stored_forecast(spark, source_dir, "forecast_intervals", build, level)
 
 
+def explain_forecast_48h(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
+    """How much each input raises or lowers every hour of a group's 48-hour forecast; written as a table.
+
+    The values of an hour and the group's mean prediction over its training rows add up to the forecast.
+    """
+    def build() -> DataFrame:
+        known = hourly_training_rows(spark, source_dir).where("split = 'train'").select("group_id", "t", "x", "split")
+        future = future_hours(spark, source_dir).select("group_id", F.col("measured_at").alias("t"), "x", F.lit("future").alias("split"))
+        return explain.explain_per_series(known.unionByName(future), model_table(spark, source_dir, params).where("grain = 'hourly'"))
+
+    return stored_forecast(spark, source_dir, "explained_forecast_48h", build, params)
+
+
+def backtest_forecast_12m(spark: SparkSession, source_dir: str, min_days: int = 60, params: dict | None = None) -> DataFrame:
+    """How accurate the 12-month forecast would have been from every past month start; written as a table."""
+    def build() -> DataFrame:
+        daily = inputs.daily_panel(spark, source_dir).withColumns(_calendar(F.col("date").cast("timestamp")))
+        rows = daily.select("group_id", "date", models.feature_vector(models.DAILY_FEATURES).alias("x"), F.col("daily_consumption").alias("y"))
+        return origins.backtest_months(rows, min_days, params)
+
+    return inputs.stored(spark, "backtest_forecast_12m", source_dir, ["meter_readings", "customer_groups"], build,
+                         params=json.dumps([min_days, params], sort_keys=True))
+
+
 def trial_settings(n_trials: int, seed: int) -> list[dict]:
     """Seeded random draws from the boosting search space."""
     rng = np.random.default_rng(seed)

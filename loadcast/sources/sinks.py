@@ -7,13 +7,15 @@ it instead of recomputing. A rebuild always overwrites, never appends.
 
 from __future__ import annotations
 
+import functools
 import hashlib
-from collections.abc import Callable
+import importlib.resources
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast import __version__
 from loadcast.session import warehouse_dir
 
 
@@ -35,20 +37,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@functools.cache
+def code_version() -> str:
+    """Checksum over the library's source files, so that no changed operator finds its earlier result."""
+    digest = hashlib.sha1()
+    folders = [importlib.resources.files("loadcast")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.name.encode() + entry.read_bytes())
+    return digest.hexdigest()
+
+
 def output_path(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable folder for ``job``'s output given the inputs it was built from and the library version."""
-    digest = hashlib.sha1("|".join(map(str, (__version__, *inputs))).encode()).hexdigest()[:16]
+    """Stable folder for ``job``'s output given the inputs it was built from and the library's code."""
+    digest = hashlib.sha1("|".join(map(str, (code_version(), *inputs))).encode()).hexdigest()[:16]
     return f"{warehouse_dir(spark)}/{job}/{digest}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+@dataclass(frozen=True)
+class Rule:
+    """A check of one column: ``broken`` is an SQL condition that holds for rows that violate it."""
+
+    name: str
+    column: str
+    broken: str
+    required: bool = False
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                observation: Observation | None = None, metrics: list[Column] | None = None) -> None:
     """Write ``df`` to ``path``, replacing any earlier content.
 
     Rows are rebalanced on the partition columns first, so the number of files
-    per partition follows its size and not the number of tasks.
+    per partition follows its size and not the number of tasks. ``metrics`` are
+    observed in the tasks that write: each counts once, however often it is run.
     """
     if partition_by:
         df = df.hint("rebalance", *map(F.col, partition_by))
+    if observation is not None:
+        df = df.observe(observation, *metrics)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,12 +93,38 @@ def materialize(
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
     refresh: bool = False,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Reuse the complete table at ``path``, or build, write and read it back.
 
     Reading the written table back cuts the lineage, so later stages and a
     lost executor restart from the stored files, not from the raw inputs.
+    With ``rules``, their violations are counted while the table is written,
+    see ``violations``. A table that breaks a required rule is never reused.
     """
-    if refresh or not is_complete(spark, path):
+    if rules:
+        if refresh or not (is_complete(spark, path) and is_complete(spark, path + "_checks")):
+            write_checked(build(), path, rules, partition_by)
+    elif refresh or not is_complete(spark, path):
         write_table(build(), path, partition_by)
     return spark.read.parquet(path)
+
+
+def write_checked(df: DataFrame, path: str, rules: Sequence[Rule], partition_by: list[str] | None = None) -> None:
+    """Write ``df`` and, beside it, how many rows break each rule; both come from one pass.
+
+    Raises ``ValueError`` if a required rule is broken, and then leaves no finished report.
+    """
+    seen = Observation()
+    write_table(df, path, partition_by, observation=seen,
+                metrics=[F.count_if(F.expr(rule.broken)).alias(f"rule_{i}") for i, rule in enumerate(rules)])
+    counts = [(rule.name, rule.column, seen.get.get(f"rule_{i}") or 0) for i, rule in enumerate(rules)]
+    failed = [f"{name} on {column}: {n} rows" for (name, column, n), rule in zip(counts, rules) if rule.required and n]
+    if failed:
+        raise ValueError(f"{path} breaks required rules: {'; '.join(failed)}")
+    write_table(df.sparkSession.createDataFrame(counts, "rule string, column_name string, violations bigint"), path + "_checks")
+
+
+def violations(spark: SparkSession, path: str) -> DataFrame:
+    """How many rows of the table at ``path`` break each of its rules (rule, column_name, violations)."""
+    return spark.read.parquet(path + "_checks")
