@@ -33,9 +33,13 @@ def _calendar(t: F.Column) -> dict[str, F.Column]:
 
 def hourly_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible groups' enriched hourly rows with calendar features and the holdout split."""
-    enriched = inputs.enriched_panel(spark, source_dir).filter(F.col("consumption").isNotNull())
-    elig = eligible(spark, source_dir).filter("hourly_eligible").select("group_id")
-    rows = enriched.join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("measured_at")))
+    return hourly_rows(inputs.enriched_panel(spark, source_dir))
+
+
+def hourly_rows(enriched: DataFrame) -> DataFrame:
+    """The same for any enriched panel."""
+    elig = backtest.hourly_eligible(enriched).filter("hourly_eligible").select("group_id")
+    rows = enriched.filter(F.col("consumption").isNotNull()).join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("measured_at")))
     split = backtest.holdout_split(rows, ["group_id"], "measured_at")
     return split.select("group_id", F.lit("hourly").alias("grain"), F.col("measured_at").alias("t"),
                         models.feature_vector(models.HOURLY_FEATURES).alias("x"),
@@ -44,9 +48,13 @@ def hourly_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def future_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next 48 hours of every group with the inputs of its hourly model (x)."""
-    panel = inputs.consumption_panel(spark, source_dir)
-    grid = forecast.future_grid(panel, forecast.next_hour_after(panel), 48)
-    profile = inputs.enriched_panel(spark, source_dir).groupBy("group_id").agg(*[F.avg(c).alias(c) for c in WEATHER_PROFILE])
+    return hours_after(inputs.enriched_panel(spark, source_dir))
+
+
+def hours_after(enriched: DataFrame) -> DataFrame:
+    """The same for any enriched panel."""
+    grid = forecast.future_grid(enriched, forecast.next_hour_after(enriched), 48)
+    profile = enriched.groupBy("group_id").agg(*[F.avg(c).alias(c) for c in WEATHER_PROFILE])
     return grid.join(profile, "group_id", "left").withColumn("x", models.feature_vector(models.HOURLY_FEATURES))
 
 
