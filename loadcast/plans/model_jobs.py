@@ -24,7 +24,7 @@ MODEL_TABLES = ["meter_readings", "customer_groups", "weather_obs"]
 WEATHER_PROFILE = ["temp", "rhum", "prcp", "wspd", "pres"]
 
 
-def _calendar(t: F.Column) -> dict[str, F.Column]:
+def hour_features(t: F.Column) -> dict[str, F.Column]:
     return {
         "hour": F.hour(t), "day_of_week": cal.weekday0(t), "month": F.month(t), "season": cal.season(t),
         "is_weekend": (cal.weekday0(t) >= 5).cast("int"), "is_holiday": cal.holiday_flag(t),
@@ -39,7 +39,7 @@ def hourly_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_rows(enriched: DataFrame) -> DataFrame:
     """The same for any enriched panel."""
     elig = backtest.hourly_eligible(enriched).filter("hourly_eligible").select("group_id")
-    rows = enriched.filter(F.col("consumption").isNotNull()).join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("measured_at")))
+    rows = enriched.filter(F.col("consumption").isNotNull()).join(elig, "group_id", "left_semi").withColumns(hour_features(F.col("measured_at")))
     split = backtest.holdout_split(rows, ["group_id"], "measured_at")
     return split.select("group_id", F.lit("hourly").alias("grain"), F.col("measured_at").alias("t"),
                         models.feature_vector(models.HOURLY_FEATURES).alias("x"),
@@ -62,7 +62,7 @@ def daily_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible groups' daily rows with calendar features; the first 80% of each group trains."""
     daily = inputs.daily_panel(spark, source_dir)
     elig = eligible(spark, source_dir).filter("daily_eligible").select("group_id")
-    rows = daily.join(elig, "group_id", "left_semi").withColumns(_calendar(F.col("date").cast("timestamp")))
+    rows = daily.join(elig, "group_id", "left_semi").withColumns(hour_features(F.col("date").cast("timestamp")))
     split = backtest.holdout_split(rows, ["group_id"], "date")
     return split.select("group_id", F.lit("daily").alias("grain"), F.col("date").cast("timestamp").alias("t"),
                         models.feature_vector(models.DAILY_FEATURES).alias("x"),
@@ -129,7 +129,7 @@ def forecast_12m(spark: SparkSession, source_dir: str, months: int = 12, params:
         first = panel.agg(F.add_months(F.trunc(F.max("measured_at"), "month"), 1).alias("first"))
         days = panel.select("group_id").distinct().join(F.broadcast(first)).select("group_id", F.explode(F.sequence(
             "first", F.date_sub(F.add_months("first", months), 1))).alias("date"))
-        grid = days.withColumns(_calendar(F.col("date").cast("timestamp"))).withColumn("x", models.feature_vector(models.DAILY_FEATURES))
+        grid = days.withColumns(hour_features(F.col("date").cast("timestamp"))).withColumn("x", models.feature_vector(models.DAILY_FEATURES))
         daily = model_table(spark, source_dir, params).filter(F.col("grain") == "daily")
         return models.score_per_series(grid, daily, ["group_id", "date"]).groupBy("group_id", F.trunc("date", "month").alias("month")).agg(
             F.count(F.lit(1)).cast("int").alias("days"), F.sum("forecast").alias("forecast"), F.bool_and("has_model").alias("has_model"))
@@ -183,7 +183,7 @@ def explain_forecast_48h(spark: SparkSession, source_dir: str, params: dict | No
 def backtest_forecast_12m(spark: SparkSession, source_dir: str, min_days: int = 60, params: dict | None = None) -> DataFrame:
     """How accurate the 12-month forecast would have been from every past month start; written as a table."""
     def build() -> DataFrame:
-        daily = inputs.daily_panel(spark, source_dir).withColumns(_calendar(F.col("date").cast("timestamp")))
+        daily = inputs.daily_panel(spark, source_dir).withColumns(hour_features(F.col("date").cast("timestamp")))
         rows = daily.select("group_id", "date", models.feature_vector(models.DAILY_FEATURES).alias("x"), F.col("daily_consumption").alias("y"))
         return origins.backtest_months(rows, min_days, params)
 
