@@ -10,9 +10,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import importlib.resources
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +103,45 @@ def materialize(
     lost executor restart from the stored files, not from the raw inputs.
     With ``rules``, their violations are counted while the table is written,
     see ``violations``. A table that breaks a required rule is never reused.
+    Runs that build the same table at once write apart from each other: the
+    first to finish provides it, and the others read that one.
     """
-    if rules:
-        if refresh or not (is_complete(spark, path) and is_complete(spark, path + "_checks")):
-            write_checked(build(), path, rules, partition_by)
-    elif refresh or not is_complete(spark, path):
-        write_table(build(), path, partition_by)
+    def write(target: str) -> None:
+        if rules:
+            write_checked(build(), target, rules, partition_by)
+        else:
+            write_table(build(), target, partition_by)
+
+    parts = ("_checks", "") if rules else ("",)
+    if refresh:
+        write(path)
+    elif not all(is_complete(spark, path + part) for part in parts):
+        own = f"{path}_{uuid.uuid4().hex}"
+        write(own)
+        for part in parts:
+            provide(spark, own + part, path + part)
     return spark.read.parquet(path)
 
 
+def provide(spark: SparkSession, written: str, path: str) -> None:
+    """Give the finished table at ``written``, made by this run, its place at ``path``, unless another run was first.
+
+    The remains of a stopped rebuild at ``path`` are moved aside, not deleted.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(written), hadoop.Path(path)
+    files = hadoop.FileContext.getFileContext(target.toUri(), conf)
+    keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    if exists(spark, path) and not is_complete(spark, path):
+        files.rename(target, hadoop.Path(f"{written}_replaced"), keep_existing)
+    try:
+        files.rename(source, target, keep_existing)
+    except Py4JJavaError:
+        if not is_complete(spark, path):
+            raise
+        files.delete(source, True)
+
+
 def write_checked(df: DataFrame, path: str, rules: Sequence[Rule], partition_by: list[str] | None = None) -> None:
     """Write ``df`` and, beside it, how many rows break each rule; both come from one pass.
 

@@ -1,5 +1,8 @@
 """Rules counted while a table is written, samples that end inside a bucket, and quantiles by group."""
 
+from multiprocessing.pool import ThreadPool
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +39,29 @@ def test_a_broken_required_rule_stops_every_run(spark, tmp_path):
     assert violations(spark, empty).first().violations == 0
 
 
+def test_runs_that_build_one_table_at_once_agree(spark, tmp_path):
+    path, started = str(tmp_path / "shared"), Barrier(3)
+
+    def run(i):
+        def build():
+            started.wait()  # all runs have found the table missing
+            return spark.range(100).select("id", F.lit(i).alias("run"))
+        return materialize(spark, path, build, rules=[Rule("odd", "id", "id % 2 = 1")]).toPandas()
+
+    with ThreadPool(3) as pool:
+        got = pool.map(run, range(3), chunksize=1)
+    assert all(len(rows) == 100 and set(rows["run"]) == set(got[0]["run"]) for rows in got) and got[0]["run"].nunique() == 1
+    assert violations(spark, path).first().violations == 50
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["shared", "shared_checks"]
+
+
+def test_a_stopped_rebuild_is_replaced(spark, tmp_path):
+    path = tmp_path / "stopped"
+    spark.range(3).write.parquet(str(path))
+    (path / "_SUCCESS").unlink()
+    assert materialize(spark, str(path), lambda: spark.range(7)).count() == 7
+
+
 def test_sample_takes_the_smallest_priorities(spark, monkeypatch):
     df = spark.range(30000).select((F.col("id") % 20000).alias("id"), F.lit(1).alias("x"))
     monkeypatch.setattr(selection, "SORTED_ROWS", 1_000_000)
