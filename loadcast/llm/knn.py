@@ -1,26 +1,27 @@
 """Exact top-k search by inner product with a Voronoi join.
 
-Pivots cut the space into cells. Each cell's summary (its size, its radius and
-the pivot) bounds the products that a query can have with its vectors. From
-these bounds follows a score that the k-th best answer reaches at least, and
-with it how far from its pivot a vector must lie to matter to a group of
-queries. Only those vectors are sent to that group, where the search is solved
+Pivots cut the space of directions into cells. Every query first meets a bounded
+sample of vectors, which gives a score that its k-th best answer reaches at
+least. From that score, a cell's longest vector and the angle between query and
+pivot follows how far from the pivot a vector must point to matter. Only vectors
+within that range are sent to a group of queries, where the search is solved
 locally; a last merge keeps the k best.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.storage import cut, small_side
 
-PIVOTS = 64
+PIVOTS = 256
+SAMPLE = 4096  # vectors that place the pivots and give each query its first scores
 GROUP_QUERIES = 2000
 CHUNK_ROWS = 20_000
+BLOCK_QUERIES = 256
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -39,21 +40,43 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def needed_distance(pivots: np.ndarray, cells: pd.DataFrame, queries: np.ndarray, k: int) -> np.ndarray:
-    """Per cell, the least distance to its pivot at which a vector can be among some query's ``k`` best.
+def directions(v: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; zeros stay zeros."""
+    return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-300)
 
-    A query's score with a vector at distance r from pivot p lies within
-    ``|q| r`` of ``q . p``.
+
+def angles(v: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Angle between every vector and pivot; a zero vector is at right angles to all."""
+    return np.arccos(np.clip(directions(v) @ pivots.T, -1, 1))
+
+
+def place_pivots(sample: np.ndarray, n: int = PIVOTS, rounds: int = 8) -> np.ndarray:
+    """Mean directions of up to ``n`` clusters of the sample, each next to the one most like it."""
+    known = directions(sample[sample.any(axis=1)])
+    if not len(known):
+        return np.eye(1, sample.shape[1])
+    pivots = np.unique(known[:n], axis=0)
+    for _ in range(rounds):
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, (known @ pivots.T).argmax(axis=1), known)
+        pivots = directions(sums[np.linalg.norm(sums, axis=1) > 1e-9])
+    chain, left = [0], set(range(1, len(pivots)))
+    while left:
+        chain.append(max(left, key=lambda i: pivots[i] @ pivots[chain[-1]]))
+        left.remove(chain[-1])
+    return pivots[chain]
+
+
+def needed_angles(pivots: np.ndarray, longest: np.ndarray, queries: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per cell, the least and greatest angle to its pivot at which a vector can score what some query has ``reached``.
+
+    A vector at angle a scores at most |q| |v| cos(b - a) with a query at angle b.
     """
-    norms = np.linalg.norm(queries, axis=1, keepdims=True)
-    centre = queries @ pivots[cells["cell"]].T
-    lower = centre - norms * cells["radius"].to_numpy()
-    order = np.argsort(-lower, axis=1)
-    filled = np.cumsum(cells["n"].to_numpy()[order], axis=1) > k  # the query itself may be one of them
-    at = np.where(filled.any(axis=1), filled.argmax(axis=1), len(cells) - 1)
-    reached = np.take_along_axis(lower, order, axis=1)[np.arange(len(queries)), at]
-    reached[~filled.any(axis=1)] = -np.inf
-    return ((reached[:, None] - centre) / np.maximum(norms, 1e-9)).min(axis=0)
+    room = np.linalg.norm(queries, axis=1)[:, None] * longest
+    needed = np.divide(reached[:, None], room, out=np.where(reached[:, None] > 0, np.inf, -np.inf) + np.zeros_like(room), where=room > 0)
+    away, reach = angles(queries, pivots), np.arccos(np.clip(needed, -1, 1)) + 1e-6
+    out = needed > 1 + 1e-9
+    return np.where(out, np.inf, away - reach).min(axis=0), np.where(out, -np.inf, away + reach).max(axis=0)
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
@@ -72,19 +95,20 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     schema = "query_id long, rank int, vec_id long, score long"
     if width is None:
         return session.createDataFrame([], schema)
-    seeds = vectors.orderBy(F.xxhash64("id", "v")).limit(PIVOTS).select("v").toArrow()
-    pivots = np.unique(matrix(seeds.column("v").combine_chunks(), width), axis=0)
+    seeds = vectors.orderBy(F.xxhash64("id", "v")).limit(SAMPLE).toArrow()
+    sample, sample_ids = matrix(seeds.column("v").combine_chunks(), width), seeds.column("id").to_numpy()
+    pivots = place_pivots(sample)
 
     def assign(batches):
         for batch in batches:
             v = matrix(batch.column("v"), width)
-            squares = (v**2).sum(axis=1)[:, None] - 2 * v @ pivots.T + (pivots**2).sum(axis=1)
-            cell = squares.argmin(axis=1)
-            away = np.linalg.norm(v - pivots[cell], axis=1)
-            yield pa.record_batch([*batch.columns, pa.array(cell, pa.int32()), pa.array(away)], names=["id", "v", "cell", "away"])
+            away = angles(v, pivots)
+            cell = away.argmin(axis=1)
+            yield pa.record_batch([*batch.columns, pa.array(cell, pa.int32()), pa.array(away[np.arange(len(v)), cell]), pa.array(np.linalg.norm(v, axis=1))],
+                                  names=["id", "v", "cell", "away", "length"])
 
-    placed = cut(vectors.mapInArrow(assign, "id long, v array<double>, cell int, away double"))
-    cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).orderBy("cell").toPandas()
+    placed = cut(vectors.mapInArrow(assign, "id long, v array<double>, cell int, away double, length double"))
+    cells = placed.groupBy("cell").agg(F.max("length").alias("longest")).orderBy("cell").toPandas()
     queries = placed.where(is_query)
     sizes = {r["cell"]: r["n"] for r in queries.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
@@ -102,13 +126,16 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     grouped = queries.withColumn("group", (first[F.col("cell")] + F.pmod(F.xxhash64("id"), parts[F.col("cell")])).cast("int"))
 
     def bounds(table: pa.Table) -> pa.Table:
-        least = needed_distance(pivots, cells, matrix(table.column("v").combine_chunks(), width), k)
+        q = matrix(table.column("v").combine_chunks(), width)
+        scores = q @ sample.T
+        scores[table.column("id").to_numpy()[:, None] == sample_ids] = -np.inf
+        reached = np.partition(scores, -k, axis=1)[:, -k] if len(sample) >= k else np.full(len(q), -np.inf)
+        least, most = needed_angles(pivots[cells["cell"]], cells["longest"].to_numpy(), q, reached)
         return pa.table({"group": pa.array([table.column("group")[0].as_py()] * len(cells), pa.int32()),
-                         "cell": pa.array(cells["cell"], pa.int32()), "least": pa.array(least)})
+                         "cell": pa.array(cells["cell"], pa.int32()), "least": pa.array(least), "most": pa.array(most)})
 
-    needs = cut(grouped.select("group", "v").groupBy("group").applyInArrow(bounds, "group int, cell int, least double"))
-    slack = 1e-6 * (1 + F.abs("least"))
-    sent = placed.join(small_side(needs), "cell").where(F.col("away") >= F.col("least") - slack)
+    needs = cut(grouped.select("group", "id", "v").groupBy("group").applyInArrow(bounds, "group int, cell int, least double, most double").where("least <= most"))
+    sent = placed.join(small_side(needs), "cell").where(F.col("away").between(F.col("least"), F.col("most")))
     chunks = small_side(cut(sent.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).cast("int").alias("chunks"))))
     # One key of both parts, so that the chunks of a group spread over tasks even where rows already lie together by group.
     task = F.struct("group", "chunk").alias("task")
@@ -122,8 +149,9 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
             ids, base = right.column("id").to_numpy(), matrix(right.column("v").combine_chunks(), width)
             order = np.argsort(ids, kind="stable")
             ids, base = ids[order], base[order]
-            for own, q in zip(left.column("query_id").to_numpy(), matrix(left.column("q").combine_chunks(), width)):
-                scores = base @ q
+            asking, q = left.column("query_id").to_numpy(), matrix(left.column("q").combine_chunks(), width)
+            blocks = (q[at : at + BLOCK_QUERIES] @ base.T for at in range(0, len(q), BLOCK_QUERIES))
+            for own, scores in zip(asking, (row for block in blocks for row in block)):
                 scores[ids == own] = -np.inf
                 edge = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
                 near = np.flatnonzero((scores >= edge) & (scores > -np.inf))

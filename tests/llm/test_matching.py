@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loadcast.llm import neardup
+from loadcast.llm import knn, neardup
 from loadcast.llm.components import components
 from loadcast.llm.decontaminate import drop_contaminated, find_passages
 from loadcast.llm.knn import integer_vectors, top_k
@@ -136,3 +136,32 @@ def test_nearest_vectors_match_brute_force(spark):
     few = top_k(integer_vectors(table.where("vec_id in (0, 1, 2)")), "id = 0", k=5).collect()
     assert Counter(r.query_id for r in few) == {0: 2}
     assert top_k(integer_vectors(table.limit(0)), "id = 0").count() == 0
+
+
+def test_clustered_vectors_are_searched_in_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(20, 16))
+    whole = np.floor(300 * (centres[rng.integers(0, 20, 3000)] + 0.1 * rng.normal(size=(3000, 16))))
+    whole[::100] = 0  # a zero vector scores 0 with all others
+    whole[1::100] = np.floor(-0.1 * whole[1::100])
+    monkeypatch.setattr(knn, "GROUP_QUERIES", 10)
+    monkeypatch.setattr(knn, "SAMPLE", 500)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "id long, v array<double>")
+    out = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(table, "id % 50 in (0, 1, 2)", k=3).collect()}
+    want = {}
+    for q in [i for i in range(3000) if i % 50 < 3]:
+        scores = whole @ whole[q]
+        scores[q] = -np.inf
+        want |= {(q, rank): (int(i), int(scores[i])) for rank, i in enumerate(np.argsort(-scores, kind="stable")[:3], 1)}
+    assert out == want
+
+    pivots = knn.place_pivots(whole[:500])
+    away = knn.angles(whole, pivots)
+    cell = away.argmin(axis=1)
+    longest = np.array([np.linalg.norm(whole[cell == c], axis=1).max(initial=0) for c in range(len(pivots))])
+    asked = whole[2:3]
+    reached = np.partition(whole[:500] @ asked[0], -3)[-3:-2]
+    least, most = knn.needed_angles(pivots, longest, asked, reached)
+    own = away[np.arange(3000), cell]
+    inside = (own >= least[cell]) & (own <= most[cell])
+    assert inside.mean() < 0.2 and (whole[~inside] @ asked[0]).max() < reached[0]
