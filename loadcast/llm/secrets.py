@@ -32,14 +32,17 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Without digits, "cased" windows mix capitals and small letters as no name does, and "letters" are all others of letters only.
 LIMITS = {"hex": 3.0, "mixed": 3.6, "cased": 3.6, "letters": 4.0}
 CASED = 6  # least number of both capitals and small letters
-# UUIDs, digests with their algorithm's name, and the alphabet.
+DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha384": 48, "sha512": 64}
+# UUIDs, digests with their algorithm's name and of its length (hexadecimal or base64), and the alphabet.
 ALLOWED = tuple(map(re.compile, (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(sha1|sha256|sha384|sha512|md5)[-=_].+",
+    *(rf"{name}[-=_]([0-9a-fA-F]{{{2 * n}}}|[A-Za-z0-9+/_-]{{{-(-4 * n // 3)}}}={{0,2}})" for name, n in DIGEST_BYTES.items()),
     r"(?i:abcdefghijklmnopqrstuvwxyz)+",
 )))
 # Paths made of plain words and short numbers; only their windows without digits are judged.
-PATH = re.compile(r"([A-Za-z]+|[0-9]{1,4})([-/_=+]+([A-Za-z]+|[0-9]{1,4}))*[-/_=+]*")
+# A plain word has a vowel or at most four letters.
+PART = r"(?>(?:(?![AEIOUYaeiouy])[A-Za-z])*+[AEIOUYaeiouy][A-Za-z]*+|[A-Za-z]{1,4}|[0-9]{1,4})"
+PATH = re.compile(rf"{PART}([-/_=+]++{PART})*+[-/_=+]*+")
 
 
 def known_secrets(text: str) -> list[Span]:

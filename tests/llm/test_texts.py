@@ -87,6 +87,16 @@ def test_keys_of_letters_only():
     assert secrets.random_strings(plain) == []
 
 
+def test_allowed_forms_hide_no_keys():
+    # Made-up keys: one cut into groups like a path, one named like a digest but too short for it.
+    for key in ("QXVRT-8372-LMZKP-9915-WNBGC", "sha256-q7Rt2LmX9vKp4WzN8bYc"):
+        assert secrets.random_strings(key) == [("random", 0, len(key))], key
+    digests = "sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU= md5-d41d8cd98f00b204e9800998ecf8427e"
+    assert secrets.random_strings(f"{digests} docs/2024/reports/final-version-0012/index") == []
+    for part in ("a-", "bcd-", "12/"):  # very long strings that only their end keeps from being a path
+        assert secrets.PATH.fullmatch(part * 100_000 + "12345") is None
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
