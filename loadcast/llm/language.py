@@ -25,7 +25,6 @@ UNKNOWN = "und"
 TAIL = 0.01  # share of a language's own texts in its low tail
 ENOUGH = 20  # different texts from which a tail can be read
 LEAST = 0.05  # no text passes with a lower score, however short
-JUDGED = 10_000  # labelled texts from which the limits are read
 SLACK = 1.5  # room below the tail, in distances between tail and median
 _CHAR_BITS = np.int64(18)  # letters end below U+40000
 
@@ -154,7 +153,7 @@ def identify_languages(documents: DataFrame, size: int = PROFILE) -> DataFrame:
 
 
 def score_limits(labelled: DataFrame, profiles: Profiles) -> np.ndarray:
-    """Least score of a text in each language (rows) and size class (columns), from the scores of about ``JUDGED`` labelled texts.
+    """Least score of a text in each language (rows) and size class (columns), from the scores of all labelled texts.
 
     Every text is scored whole and by its first 16, 32, 64 ... letters, so that
     short texts have a limit too; equal texts count once. The limit lies below
@@ -175,8 +174,7 @@ def score_limits(labelled: DataFrame, profiles: Profiles) -> np.ndarray:
             columns = list(zip(*seen)) or [()] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()))], names=["key", "lang", "size", "score"])
 
-    every = max(1, labelled.where("lang is not null").count() // JUDGED)
-    usable = labelled.where("text is not null and lang is not null").where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text")
+    usable = labelled.where("text is not null and lang is not null").select("text")
     scores = usable.mapInArrow(run, "key long, lang string, size int, score int").distinct().groupBy("lang", "size", "score").count().toPandas()
     limits = np.full((len(profiles.languages), 64), np.nan)
     for (lang, size), rows in scores.sort_values("score").groupby(["lang", "size"]):

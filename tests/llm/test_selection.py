@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from loadcast.llm.language import identify_languages, keep_identified
+from loadcast.llm.language import identify_languages, keep_identified, learn_profiles, score_limits
 from loadcast.llm.mixing import mix_documents, mix_report
 from loadcast.llm.sharding import permute, shard_rows, sharded_digest
 
@@ -108,3 +108,14 @@ def test_texts_in_no_learned_language_are_dropped(spark):
            (302, "everyone has the right to life " * 50, None, None, 0)]
     kept = {r.doc_id for r in keep_identified(spark.createDataFrame(rows + odd, DOCUMENT)).collect()}
     assert kept == {*range(300), 302}
+
+
+def test_limits_of_a_rare_language_come_from_all_its_texts(spark):
+    # Made-up texts: words of random letters, each language with an alphabet of its own.
+    rng = np.random.default_rng(8)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 3)) for _ in range(4))
+    rows = spark.createDataFrame([("common", text("abcdefgh")) for _ in range(20_000)] + [("rare", text("wxy")) for _ in range(36)], "lang string, text string")
+    profiles = learn_profiles(rows)
+    rare = profiles.languages.index("rare")
+    together, alone = score_limits(rows, profiles), score_limits(rows.where("lang = 'rare'"), profiles)
+    assert together[rare, 63] == alone[rare, 63] != together[1 - rare, 63]
