@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from loadcast.operators import origins
 from loadcast.operators.explain import contributions
 from loadcast.operators.learners import HistogramBooster
 from loadcast.operators.origins import backtest_months
@@ -70,3 +71,12 @@ def test_backtests_know_only_days_before_their_origin(spark):
     pick = lambda rows: {r.month: (r.forecast, r.naive) for r in rows if r.origin == origin}
     assert pick(out) == pick(changed)
     assert backtest_months(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_backtests_shuffle_every_day_once(spark, monkeypatch):
+    monkeypatch.setattr(origins, "TOGETHER_ROWS", 500)  # several rounds per group
+    first = date(2023, 1, 1)
+    days = [(1, first + timedelta(i), [float(i % 7)], float(i % 7)) for i in range(400)]
+    out = backtest_months(spark.createDataFrame(days, "group_id long, date date, x array<double>, y double"), 60)
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+    assert len({r.origin for r in out.collect()}) == 11  # April, the first with 60 days before it, to February
