@@ -11,6 +11,7 @@ from loadcast.functions.parsing import parse_decimal, parse_integral_id
 from loadcast.operators import backtest, explore, prices, quality, selection, windows
 from loadcast.operators.dimension import split_label
 from loadcast.plans.calendar_jobs import days_to_next_event
+from loadcast.session import TASK_SIZE, prepare
 from loadcast.sources.text_files import read_forecast_files, write_text_file
 
 # Series S: 1, 2, NULL, 4, 10, NULL, 7
@@ -169,3 +170,16 @@ def test_exact_quantiles_with_mostly_equal_values(spark):
     want = df.agg(F.percentile("x", F.array(*map(F.lit, qs)))).first()[0]
     assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(exact_quantiles(df, "x", qs), want))
     assert exact_quantiles(df.limit(0), "x", [0.5]) == [None]
+
+
+def test_a_session_without_a_task_size_gets_small_tasks(spark):
+    before = spark.conf.get(TASK_SIZE, None)
+    try:
+        spark.conf.unset(TASK_SIZE)
+        prepare(spark)
+        assert spark.conf.get(TASK_SIZE) == "16m"
+        spark.conf.set(TASK_SIZE, "48m")
+        prepare(spark)
+        assert spark.conf.get(TASK_SIZE) == "48m"
+    finally:
+        spark.conf.set(TASK_SIZE, before or "16m")
