@@ -183,3 +183,11 @@ def test_a_session_without_a_task_size_gets_small_tasks(spark):
         assert spark.conf.get(TASK_SIZE) == "48m"
     finally:
         spark.conf.set(TASK_SIZE, before or "16m")
+
+
+def test_correlations_are_counted_one_feature_per_row(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, None, 5.0), (2.0, 4.0, 1.0, 5.0), (4.0, 7.0, None, 5.0), (None, 9.0, 3.0, 5.0)], "y double, a double, b double, c double")
+    ranked = selection.correlation_ranking(rows, "y", ["a", "b", "c"])
+    got = {r.feature: r.abs_corr for r in ranked.collect()}
+    assert got["a"] == pytest.approx(0.99717, abs=1e-4) and got["b"] is None and got["c"] is None and got["y"] == 1.0
+    assert "Generate" in ranked._jdf.queryExecution().executedPlan().toString()
