@@ -6,10 +6,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from loadcast import session
 from loadcast.functions import calendar as cal
 from loadcast.functions.parsing import parse_decimal, parse_integral_id
 from loadcast.operators import backtest, explore, prices, quality, selection, windows
 from loadcast.operators.dimension import split_label
+from loadcast.plans import inputs
 from loadcast.plans.calendar_jobs import days_to_next_event
 from loadcast.session import TASK_SIZE, prepare
 from loadcast.sources.text_files import read_forecast_files, write_text_file
@@ -191,3 +193,18 @@ def test_correlations_are_counted_one_feature_per_row(spark):
     got = {r.feature: r.abs_corr for r in ranked.collect()}
     assert got["a"] == pytest.approx(0.99717, abs=1e-4) and got["b"] is None and got["c"] is None and got["y"] == 1.0
     assert "Generate" in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_input_gives_more_partitions_than_the_session_has(spark, tmp_path, monkeypatch):
+    before, path = spark.conf.get(session.PARTITIONS, None), str(tmp_path / "rows")
+    spark.range(20_000).write.parquet(path)
+    try:
+        monkeypatch.setattr(session, "PARTITION_BYTES", 1_000)
+        inputs.listing(spark, [path])
+        many = int(spark.conf.get(session.PARTITIONS))
+        assert many > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        monkeypatch.setattr(session, "PARTITION_BYTES", 10**9)
+        inputs.listing(spark, [path])
+        assert int(spark.conf.get(session.PARTITIONS)) == many
+    finally:
+        spark.conf.set(session.PARTITIONS, before) if before else spark.conf.unset(session.PARTITIONS)
