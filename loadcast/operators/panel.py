@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 from loadcast.functions.parsing import is_unparseable, parse_decimal
 
 
+def feed_values(readings: DataFrame, *by: str) -> DataFrame:
+    """Every delivered reading with its consumption text as a number."""
+    return readings.select(
+        "group_id", "feed_id", "measured_at", *by, "loaded_at",
+        parse_decimal(F.col("consumption")).alias("value"),
+    )
+
+
 def latest_feed_values(readings: DataFrame, *by: str) -> DataFrame:
     """One row per feed-hour (and value of ``by``): the group and value of its latest delivery.
 
@@ -26,13 +34,9 @@ def latest_feed_values(readings: DataFrame, *by: str) -> DataFrame:
     in ``(feed_id, measured_at, loaded_at)`` are copies; should they differ, the
     largest value wins, whatever the row order.
     """
-    parsed = readings.select(
-        "group_id", "feed_id", "measured_at", *by, "loaded_at",
-        parse_decimal(F.col("consumption")).alias("value"),
-    )
     delivery = F.struct("loaded_at", "value", "group_id")
     return (
-        parsed.repartition("measured_at")
+        feed_values(readings, *by).repartition("measured_at")
         .groupBy("feed_id", "measured_at", *by)
         .agg(F.max_by(delivery, delivery).alias("kept"))
         .select("kept.group_id", "feed_id", "measured_at", *by, "kept.loaded_at", "kept.value")

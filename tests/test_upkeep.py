@@ -45,6 +45,18 @@ def test_new_landings_equal_a_rebuild(spark, tmp_path, monkeypatch, job):
     assert panel(job(spark, str(tmp_path))) == rebuilt()
 
 
+def test_waiting_batches_write_each_month_once(spark, tmp_path, monkeypatch):
+    # Readings of one month land over 12 weeks; each week also brings a correction.
+    path, written = str(tmp_path / "readings"), []
+    for week in range(12):
+        landing(spark, 7 * week + 3, [(1, week, 60, "1"), (1, 0, 61, str(week))]).write.mode("append").parquet(path)
+    readings = spark.read.schema(SCHEMAS["meter_readings"]).parquet(path)
+    monkeypatch.setattr(upkeep, "write_table", lambda df, path, by: written.append(path.rsplit("/", 1)[1]) or write_table(df, path, by))
+    got = upkeep.upsert_in_batches(spark, readings, str(tmp_path / "state"), batch_days=7)
+    assert panel(got) == panel(consumption_panel(readings)) and [r.n_feeds for r in got.orderBy("measured_at").collect()] == [12, 1]
+    assert written.count("panel") == 1 and written.count("feeds") == 13
+
+
 def test_missing_column_fails_the_job(spark, tmp_path):
     landing(spark, 1, [(1, 10, 0, "1")]).drop("feed_id").write.parquet(str(tmp_path / "meter_readings.parquet"))
     with pytest.raises(ValueError, match="feed_id"):
